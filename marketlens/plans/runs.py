@@ -20,6 +20,13 @@ from marketlens.operators.metrics import Slice
 from marketlens.plans.tables import TrafficTables
 from marketlens.sources import registries as reg
 from marketlens.sources.traffic import read_table
+from marketlens.operators import audit as aud
+from marketlens.operators import ingest_checks as chk
+from marketlens.operators import report as rep
+from marketlens.operators import validation as val
+from marketlens.plans import jobs
+from marketlens.session import scratch_path
+from marketlens.streaming import traffic_stream as stream
 
 
 def _t(spark: SparkSession, data_dir: str) -> TrafficTables:
@@ -286,3 +293,225 @@ def dim_completeness(spark, data_dir) -> DataFrame:
 def expect_mapping(spark, data_dir) -> DataFrame:
     t = _t(spark, data_dir)
     return dim_ops.expect_mapping(t.dimension, t.watch_routes)
+
+
+# -- ingest checks -------------------------------------------------------------------------
+
+
+
+def ingest_raw_summary(spark, data_dir) -> DataFrame:
+    return chk.ingest_raw_summary(_t(spark, data_dir).prepared)
+
+
+def ingest_processed_summary(spark, data_dir) -> DataFrame:
+    return chk.ingest_processed_summary(_t(spark, data_dir).processed)
+
+
+def reconciliation(spark, data_dir) -> DataFrame:
+    t = _t(spark, data_dir)
+    return chk.reconciliation(t.prepared, t.processed)
+
+
+def core_grain(spark, data_dir) -> DataFrame:
+    return chk.core_grain(_t(spark, data_dir).processed)
+
+
+def operation_crosstab(spark, data_dir) -> DataFrame:
+    return chk.operation_crosstab(_t(spark, data_dir).prepared)
+
+
+def ambiguous_companies(spark, data_dir) -> DataFrame:
+    return chk.ambiguous_companies(_t(spark, data_dir).prepared)
+
+
+def negative_fuel(spark, data_dir) -> DataFrame:
+    return chk.negative_fuel(_t(spark, data_dir).prepared)
+
+
+def airports_distinct(spark, data_dir) -> DataFrame:
+    return chk.airports_distinct(_t(spark, data_dir).processed)
+
+
+def ingest_result(spark, data_dir) -> DataFrame:
+    t = _t(spark, data_dir)
+    return chk.ingest_result(t.raw, t.prepared, t.processed)
+
+
+def distinct_values(spark, data_dir) -> DataFrame:
+    return chk.distinct_values(_t(spark, data_dir).processed, "GRUPO_DE_VOO")
+
+
+def fingerprint(spark, data_dir) -> DataFrame:
+    return chk.fingerprint(_t(spark, data_dir).processed)
+
+
+def approx_distinct_counts(spark, data_dir) -> DataFrame:
+    return chk.approx_distinct_counts(_t(spark, data_dir).processed)
+
+
+# -- validation ------------------------------------------------------------------------------
+
+def _validation(t: TrafficTables) -> DataFrame:
+    return val.validate_universe(t.universe, t.watch_routes, t.processed)
+
+
+def validate_universe(spark, data_dir) -> DataFrame:
+    return _validation(_t(spark, data_dir))
+
+
+def route_summaries(spark, data_dir) -> DataFrame:
+    t = _t(spark, data_dir)
+    return val.route_summaries(t.universe, t.watch_routes)
+
+
+def last12_totals(spark, data_dir) -> DataFrame:
+    return val.last12_totals(_validation(_t(spark, data_dir)))
+
+
+def metric_example(spark, data_dir) -> DataFrame:
+    return val.metric_example(_validation(_t(spark, data_dir)))
+
+
+def busiest_contested_route(spark, data_dir) -> DataFrame:
+    t = _t(spark, data_dir)
+    return val.busiest_contested_route(t.universe, t.watch_routes, t.processed)
+
+
+def anomaly_summary(spark, data_dir) -> DataFrame:
+    return val.anomaly_summary(_t(spark, data_dir).universe)
+
+
+def anomaly_top_years(spark, data_dir) -> DataFrame:
+    return val.anomaly_top_years(_t(spark, data_dir).universe)
+
+
+def airport_code_names(spark, data_dir) -> DataFrame:
+    t = _t(spark, data_dir)
+    return val.airport_code_names(t.processed, t.watch_routes)
+
+
+def quality_flagged_rows(spark, data_dir) -> DataFrame:
+    return val.quality_flagged_rows(_t(spark, data_dir).product)
+
+
+def expect_stats(spark, data_dir) -> DataFrame:
+    return val.expect_stats(_t(spark, data_dir).product)
+
+
+def coverage_card(spark, data_dir) -> DataFrame:
+    t = _t(spark, data_dir)
+    return val.coverage_card(t.product, t.dimension)
+
+
+# -- audit of the raw extract -------------------------------------------------------------------
+
+def _raw(spark, data_dir) -> DataFrame:
+    return read_table(spark, data_dir, "traffic_raw")
+
+
+def audit_missing(spark, data_dir) -> DataFrame:
+    return aud.audit_missing(_raw(spark, data_dir))
+
+
+def audit_incomplete_rows(spark, data_dir) -> DataFrame:
+    return aud.audit_incomplete_rows(_raw(spark, data_dir))
+
+
+def audit_replacement_chars(spark, data_dir) -> DataFrame:
+    return aud.audit_replacement_chars(_raw(spark, data_dir))
+
+
+def audit_period(spark, data_dir) -> DataFrame:
+    return aud.audit_period(_raw(spark, data_dir))
+
+
+def audit_distinct(spark, data_dir) -> DataFrame:
+    return aud.audit_distinct(_raw(spark, data_dir))
+
+
+def audit_numeric(spark, data_dir) -> DataFrame:
+    return aud.audit_numeric(_raw(spark, data_dir))
+
+
+def audit_numeric_text(spark, data_dir) -> DataFrame:
+    return aud.audit_numeric_text(_raw(spark, data_dir))
+
+
+def audit_name_conflicts(spark, data_dir) -> DataFrame:
+    return aud.audit_name_conflicts(_raw(spark, data_dir))
+
+
+def audit_duplicates(spark, data_dir) -> DataFrame:
+    return aud.audit_duplicates(_raw(spark, data_dir))
+
+
+def approx_duplicate_estimate(spark, data_dir) -> DataFrame:
+    return aud.approx_duplicate_estimate(_raw(spark, data_dir))
+
+
+def audit_head(spark, data_dir) -> DataFrame:
+    return aud.audit_head(_raw(spark, data_dir))
+
+
+def audit_inferred_types(spark, data_dir) -> DataFrame:
+    return aud.audit_inferred_types(_raw(spark, data_dir))
+
+
+def audit_raw_traffic(spark, data_dir) -> DataFrame:
+    return jobs.audit_raw_traffic(spark, data_dir, scratch_path(spark, "audit"))
+
+
+# -- jobs, reports and exports ----------------------------------------------------------------
+
+def build_processed_routes(spark, data_dir) -> DataFrame:
+    return jobs.build_processed_routes(spark, data_dir, scratch_path(spark, "ingest"))
+
+
+def build_product(spark, data_dir) -> DataFrame:
+    return jobs.build_product(spark, data_dir, scratch_path(spark, "product"))
+
+
+def route_report(spark, data_dir) -> DataFrame:
+    t = _t(spark, data_dir)
+    o, d = t.reference_route
+    start, end = t.report_window
+    return rep.route_report_card(rep.route_report(t.product, o, d, start, end))
+
+
+def market_discovery(spark, data_dir) -> DataFrame:
+    t = _t(spark, data_dir)
+    y, m = t.latest_window
+    path = scratch_path(spark, "discovery") + "/mercados.csv"
+    return jobs.market_discovery(t.product, t.dimension, y, m, export_path=path)
+
+
+def export_markets_csv(spark, data_dir) -> DataFrame:
+    t = _t(spark, data_dir)
+    filtered = disc.filter_markets(_labelled(t))
+    return jobs.export_markets_csv(filtered, scratch_path(spark, "export") + "/mercados.csv")
+
+
+def export_series(spark, data_dir) -> DataFrame:
+    t = _t(spark, data_dir)
+    o, d = t.reference_route
+    start, end = t.report_window
+    return jobs.export_series(t.product, o, d, start, end,
+                              path=scratch_path(spark, "export") + "/serie.csv")
+
+
+def format_ptbr(spark, data_dir) -> DataFrame:
+    t = _t(spark, data_dir)
+    y, m = t.latest_window
+    return rep.format_ptbr(disc.market_catalogue(t.product, y, m))
+
+
+def stream_route_month_totals(spark, data_dir) -> DataFrame:
+    base = scratch_path(spark, "stream-totals")
+    return stream.stream_route_month_totals(spark, data_dir, f"{base}/checkpoint", f"{base}/table",
+                                            file_pattern="traffic_raw.parquet")
+
+
+def stream_record_quality(spark, data_dir) -> DataFrame:
+    base = scratch_path(spark, "stream-quality")
+    return stream.stream_record_quality(spark, data_dir, f"{base}/checkpoint", f"{base}/table",
+                                        file_pattern="traffic_raw.parquet")
