@@ -258,3 +258,41 @@ def audit_dialect(lines: DataFrame, candidates: list[str] = SEPARATOR_CANDIDATES
     return best.where(F.col("CONTAGEM") > 0).select(
         "SEPARADOR", F.col("LINHA").cast("bigint").alias("LINHA_CABECALHO"),
         (F.col("CONTAGEM") + 1).cast("bigint").alias("COLUNAS"))
+
+
+# --- Reference SQL (DuckDB) over traffic_raw -------------------------------------------------
+
+_WS = r"[\s\x{0B}\x{85}\p{Z}]"
+
+
+def _sql_blank(c: str) -> str:
+    return f"({c} IS NULL OR regexp_replace({c}, '^{_WS}+|{_WS}+$', '', 'g') = '')"
+
+
+AUDIT_MISSING_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS COLUNA, CAST(count_if({_sql_blank(c)}) AS BIGINT) AS AUSENTES, "
+    f"CAST(COUNT(*) - count_if({_sql_blank(c)}) AS BIGINT) AS NAO_AUSENTES, "
+    f"CASE WHEN COUNT(*) > 0 THEN round_even(count_if({_sql_blank(c)}) / COUNT(*) * 100, 4) ELSE 0.0 END AS PCT_AUSENTE "
+    f"FROM traffic_raw" for c in RAW_TEXT_COLUMNS)
+
+AUDIT_INCOMPLETE_ROWS_SQL = (
+    "SELECT CAST(COUNT(*) AS BIGINT) AS LINHAS, CAST(count_if("
+    + " OR ".join(_sql_blank(c) for c in RAW_TEXT_COLUMNS) + ") AS BIGINT) AS LINHAS_INCOMPLETAS FROM traffic_raw")
+
+AUDIT_REPLACEMENT_CHARS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS COLUNA, CAST(count_if(contains({c}, '�')) AS BIGINT) AS OCORRENCIAS FROM traffic_raw"
+    for c in RAW_TEXT_COLUMNS)
+
+AUDIT_DISTINCT_SQL = " UNION ALL ".join(
+    f"SELECT '{label}' AS ENTIDADE, '{c}' AS COLUNA, CAST(COUNT(DISTINCT NULLIF(regexp_replace({c}, "
+    f"'^{_WS}+|{_WS}+$', '', 'g'), '')) AS BIGINT) AS QUANTIDADE FROM traffic_raw" for label, c in ENTITIES)
+
+AUDIT_DUPLICATES_SQL = f"""
+SELECT CAST(COUNT(*) AS BIGINT) AS LINHAS,
+  CAST((SELECT COUNT(*) FROM (SELECT DISTINCT {", ".join(RAW_TEXT_COLUMNS)} FROM traffic_raw)) AS BIGINT) AS LINHAS_DISTINTAS,
+  CAST(COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT {", ".join(RAW_TEXT_COLUMNS)} FROM traffic_raw)) AS BIGINT) AS DUPLICADAS
+FROM traffic_raw"""
+
+AUDIT_HEAD_SQL = """
+SELECT LINHA_DADOS, EMPRESA_SIGLA, EMPRESA_NOME, ANO, MES, AEROPORTO_DE_ORIGEM_SIGLA, AEROPORTO_DE_DESTINO_SIGLA,
+  PASSAGEIROS_PAGOS FROM traffic_raw ORDER BY LINHA_DADOS LIMIT 5"""

@@ -206,3 +206,95 @@ def approx_distinct_counts(processed: DataFrame, lg_k: int = HLL_LG_K) -> DataFr
         .groupBy("ANO").agg(est(F.col("C")).alias("AEROPORTOS"))
     return main.join(codes, main["ANO"].eqNullSafe(codes["ANO"]), "left").select(
         main["ANO"], "ROTAS", "COMPANHIAS", F.coalesce("AEROPORTOS", F.lit(0)).cast("bigint").alias("AEROPORTOS"))
+
+
+# --- Reference SQL (DuckDB) ------------------------------------------------------------------
+
+from marketlens.operators.universe import BASE_VIEWS_SQL  # noqa: E402
+
+PREPARED_TRAFFIC_ORACLE_SQL = BASE_VIEWS_SQL + "SELECT * FROM prepared_traffic"
+AGGREGATED_ROUTES_ORACLE_SQL = BASE_VIEWS_SQL + "SELECT * FROM aggregated_routes"
+OUTLIER_THRESHOLDS_ORACLE_SQL = BASE_VIEWS_SQL + "SELECT * FROM outlier_thresholds"
+PROCESSED_ROUTES_ORACLE_SQL = BASE_VIEWS_SQL + "SELECT * FROM processed_routes"
+
+_AIRPORTS = ("(SELECT COUNT(DISTINCT c) FROM (SELECT AEROPORTO_DE_ORIGEM_SIGLA AS c FROM {t} "
+             "UNION ALL SELECT AEROPORTO_DE_DESTINO_SIGLA FROM {t}))")
+
+INGEST_RAW_SUMMARY_SQL = BASE_VIEWS_SQL + f"""
+SELECT CAST(COUNT(*) AS BIGINT) AS LINHAS, MIN(PERIODO) AS PERIODO_MIN, MAX(PERIODO) AS PERIODO_MAX,
+  CAST(COUNT(DISTINCT EMPRESA_ID) + MAX(CASE WHEN EMPRESA_ID IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS COMPANHIAS,
+  CAST(COUNT(DISTINCT ROTA_DIRECIONAL) AS BIGINT) AS ROTAS,
+  CAST(COUNT(DISTINCT AEROPORTO_DE_ORIGEM_SIGLA) AS BIGINT) AS ORIGENS,
+  CAST(COUNT(DISTINCT AEROPORTO_DE_DESTINO_SIGLA) AS BIGINT) AS DESTINOS,
+  CAST({_AIRPORTS.format(t="prepared_traffic")} AS BIGINT) AS AEROPORTOS,
+  CAST(count_if(FLAG_UNIVERSO_MVP) AS BIGINT) AS LINHAS_UNIVERSO_MVP,
+  CAST(count_if(FLAG_COMBUSTIVEL_NEGATIVO) AS BIGINT) AS LINHAS_COMBUSTIVEL_NEGATIVO
+FROM prepared_traffic"""
+
+_PER_MEASURE_SQL = ", ".join(
+    f"CAST(count_if({m} IS NULL) AS BIGINT) AS {m}_NULOS, CAST(count_if({m} < 0) AS BIGINT) AS {m}_NEGATIVOS, "
+    f"CAST(count_if({m} = 0) AS BIGINT) AS {m}_ZEROS" for m in MAIN_MEASURES)
+
+INGEST_PROCESSED_SUMMARY_SQL = BASE_VIEWS_SQL + f"""
+SELECT CAST(COUNT(*) AS BIGINT) AS LINHAS_PROCESSADAS,
+  CAST(COALESCE(SUM(QTD_REGISTROS_FONTE), 0) AS BIGINT) AS REGISTROS_RECONCILIADOS,
+  CAST(COALESCE(MAX(QTD_REGISTROS_FONTE), 0) AS BIGINT) AS MAX_REGISTROS_POR_GRUPO,
+  CAST(count_if(QTD_REGISTROS_FONTE > 1) AS BIGINT) AS GRUPOS_AGREGADOS,
+  CAST(COUNT(DISTINCT EMPRESA_ID) + COALESCE(MAX(CASE WHEN EMPRESA_ID IS NULL THEN 1 ELSE 0 END), 0) AS BIGINT) AS COMPANHIAS,
+  CAST(COUNT(DISTINCT ROTA_DIRECIONAL) AS BIGINT) AS ROTAS, MIN(PERIODO) AS PERIODO_MIN, MAX(PERIODO) AS PERIODO_MAX,
+  CAST(count_if(FLAG_UNIVERSO_MVP) AS BIGINT) AS GRUPOS_MVP,
+  CAST(count_if(FLAG_COMBUSTIVEL_NEGATIVO) AS BIGINT) AS GRUPOS_COMBUSTIVEL_NEGATIVO,
+  CAST(count_if(FLAG_POSSIVEL_OUTLIER) AS BIGINT) AS GRUPOS_OUTLIER,
+  CAST(count_if(AEROPORTO_DE_ORIGEM_SIGLA = AEROPORTO_DE_DESTINO_SIGLA) AS BIGINT) AS MESMO_AEROPORTO,
+  CAST(count_if(AEROPORTO_DE_ORIGEM_SIGLA IS NULL OR AEROPORTO_DE_DESTINO_SIGLA IS NULL) AS BIGINT) AS CODIGO_AUSENTE,
+  CAST(count_if(RPK > ASK) AS BIGINT) AS RPK_MAIOR_ASK,
+  CAST(count_if(PASSAGEIROS_PAGOS > ASSENTOS) AS BIGINT) AS PASSAGEIROS_MAIOR_ASSENTOS,
+  {_PER_MEASURE_SQL}
+FROM processed_routes"""
+
+RECONCILIATION_SQL = BASE_VIEWS_SQL + " UNION ALL ".join(
+    f"SELECT '{m}' AS METRICA, CAST(COALESCE((SELECT SUM({m}) FROM prepared_traffic), 0) AS DECIMAL(38,0)) AS SOMA_FONTE, "
+    f"CAST(COALESCE((SELECT SUM({m}) FROM processed_routes), 0) AS DECIMAL(38,0)) AS SOMA_PROCESSADA, "
+    f"CAST(COALESCE((SELECT SUM({m}) FROM processed_routes), 0) - COALESCE((SELECT SUM({m}) FROM prepared_traffic), 0) "
+    f"AS DECIMAL(38,0)) AS DIFERENCA" for m in MAIN_MEASURES)
+
+CORE_GRAIN_SQL = BASE_VIEWS_SQL + """
+, k AS (SELECT PERIODO, ROTA_DIRECIONAL, EMPRESA_ID, COUNT(*) AS n FROM processed_routes
+        WHERE ROTA_DIRECIONAL IS NOT NULL GROUP BY ALL)
+SELECT CAST(COUNT(*) AS BIGINT) AS CHAVES, CAST(count_if(n > 1) AS BIGINT) AS CHAVES_COM_MULTIPLAS_CATEGORIAS,
+  CAST(MAX(n) AS BIGINT) AS MAX_CATEGORIAS_POR_CHAVE FROM k"""
+
+OPERATION_CROSSTAB_SQL = BASE_VIEWS_SQL + """
+SELECT NATUREZA, GRUPO_DE_VOO, CAST(COUNT(*) AS BIGINT) AS LINHAS,
+  CAST(count_if(FLAG_EVIDENCIA_TRANSPORTE_PASSAGEIROS) AS BIGINT) AS COM_EVIDENCIA_PASSAGEIROS,
+  CAST(COALESCE(SUM(PASSAGEIROS_PAGOS), 0) AS BIGINT) AS PASSAGEIROS_PAGOS_SOMA
+FROM prepared_traffic GROUP BY NATUREZA, GRUPO_DE_VOO"""
+
+AMBIGUOUS_COMPANIES_SQL = BASE_VIEWS_SQL + """
+, codes AS (SELECT EMPRESA_SIGLA FROM prepared_traffic WHERE EMPRESA_SIGLA IS NOT NULL GROUP BY 1
+            HAVING COUNT(DISTINCT EMPRESA_NOME) >= 2)
+SELECT EMPRESA_SIGLA, EMPRESA_NOME, CAST(COUNT(*) AS BIGINT) AS LINHAS, MIN(ANO) AS ANO_MIN, MAX(ANO) AS ANO_MAX,
+  MIN(PERIODO) AS PERIODO_MIN, MAX(PERIODO) AS PERIODO_MAX
+FROM prepared_traffic WHERE EMPRESA_SIGLA IN (SELECT EMPRESA_SIGLA FROM codes) GROUP BY 1, 2"""
+
+NEGATIVE_FUEL_SQL = BASE_VIEWS_SQL + """
+SELECT LINHA_DADOS + 2 AS LINHA_ARQUIVO, ANO, MES, EMPRESA_SIGLA, EMPRESA_NOME, AEROPORTO_DE_ORIGEM_SIGLA,
+  AEROPORTO_DE_DESTINO_SIGLA, NATUREZA, GRUPO_DE_VOO, PASSAGEIROS_PAGOS, ASSENTOS, DECOLAGENS, ASK, RPK, COMBUSTIVEL_LITROS
+FROM prepared_traffic WHERE FLAG_COMBUSTIVEL_NEGATIVO ORDER BY ANO, MES, EMPRESA_SIGLA, LINHA_ARQUIVO"""
+
+AIRPORTS_DISTINCT_SQL = BASE_VIEWS_SQL + f"""
+SELECT CAST({_AIRPORTS.format(t="processed_routes")} AS BIGINT) AS AEROPORTOS,
+  CAST(COUNT(DISTINCT AEROPORTO_DE_ORIGEM_SIGLA) AS BIGINT) AS ORIGENS,
+  CAST(COUNT(DISTINCT AEROPORTO_DE_DESTINO_SIGLA) AS BIGINT) AS DESTINOS FROM processed_routes"""
+
+INGEST_RESULT_SQL = BASE_VIEWS_SQL + f"""
+SELECT CAST((SELECT COUNT(*) FROM traffic_raw) AS BIGINT) AS LINHAS_BRUTAS,
+  CAST((SELECT COUNT(*) FROM traffic_raw) AS BIGINT) AS LINHAS_UTILIZADAS, CAST(0 AS BIGINT) AS LINHAS_EXCLUIDAS,
+  CAST(COUNT(*) AS BIGINT) AS LINHAS_AGREGADAS, MIN(PERIODO) AS PERIODO_MIN, MAX(PERIODO) AS PERIODO_MAX,
+  CAST(COUNT(DISTINCT EMPRESA_ID) + MAX(CASE WHEN EMPRESA_ID IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS COMPANHIAS,
+  CAST({_AIRPORTS.format(t="prepared_traffic")} AS BIGINT) AS AEROPORTOS,
+  CAST(COUNT(DISTINCT ROTA_DIRECIONAL) AS BIGINT) AS ROTAS
+FROM processed_routes"""
+
+DISTINCT_VALUES_SQL = BASE_VIEWS_SQL + """
+SELECT DISTINCT GRUPO_DE_VOO AS VALOR FROM processed_routes WHERE GRUPO_DE_VOO IS NOT NULL ORDER BY VALOR"""

@@ -441,3 +441,157 @@ def route_month_panel(product: DataFrame) -> DataFrame:
         safe_ratio(F.col("v.RPK"), F.col("v.ASK"), 100.0).alias("LOAD_FACTOR_PCT"),
         F.col(f"v.{PERIOD}").isNotNull().alias("TEM_REGISTRO"),
     )
+
+
+# --- Reference SQL (DuckDB) over the input tables, with the default parameters -----------
+
+from marketlens.operators.universe import BASE_VIEWS_SQL  # noqa: E402
+
+# The product rows of the default route (view route_rows) for the slice queries.
+_ROUTE_VIEWS_SQL = BASE_VIEWS_SQL + """
+, route_rows AS (SELECT p.* FROM product p, ref_route r
+                 WHERE p.AEROPORTO_DE_ORIGEM_SIGLA = r.o AND p.AEROPORTO_DE_DESTINO_SIGLA = r.d)
+, window_rows AS (SELECT rr.* FROM route_rows rr, report_window w WHERE rr.PERIODO BETWEEN w.s AND w.e)
+"""
+
+BASIC_METRICS_SQL = _ROUTE_VIEWS_SQL + """
+SELECT CAST(SUM(PASSAGEIROS_PAGOS) AS BIGINT) AS PASSAGEIROS_PAGOS, CAST(SUM(ASSENTOS) AS BIGINT) AS ASSENTOS,
+  CAST(SUM(DECOLAGENS) AS BIGINT) AS DECOLAGENS, CAST(SUM(ASK) AS BIGINT) AS ASK, CAST(SUM(RPK) AS BIGINT) AS RPK,
+  CAST(COUNT(DISTINCT EMPRESA_ID) + COALESCE(MAX(CASE WHEN EMPRESA_ID IS NULL THEN 1 ELSE 0 END), 0) AS BIGINT) AS NUMERO_COMPANHIAS,
+  CAST(COUNT(DISTINCT ROTA_DIRECIONAL) + COALESCE(MAX(CASE WHEN ROTA_DIRECIONAL IS NULL THEN 1 ELSE 0 END), 0) AS BIGINT) AS NUMERO_ROTAS,
+  CAST(COUNT(*) AS BIGINT) AS REGISTROS,
+  CASE WHEN SUM(ASK) > 0 AND SUM(RPK) IS NOT NULL THEN CAST(SUM(RPK) AS DOUBLE) / CAST(SUM(ASK) AS DOUBLE) * 100.0 END AS LOAD_FACTOR_PCT,
+  CASE WHEN SUM(DECOLAGENS) > 0 AND SUM(PASSAGEIROS_PAGOS) IS NOT NULL
+       THEN CAST(SUM(PASSAGEIROS_PAGOS) AS DOUBLE) / CAST(SUM(DECOLAGENS) AS DOUBLE) * 1.0 END AS PASSAGEIROS_POR_DECOLAGEM
+FROM route_rows"""
+
+_SHARES_SQL = """
+, per_company AS (SELECT EMPRESA_ID, MAX(EMPRESA_SIGLA) AS EMPRESA_SIGLA, MAX(EMPRESA_NOME) AS EMPRESA_NOME,
+                    CAST(SUM(PASSAGEIROS_PAGOS) AS BIGINT) AS PASSAGEIROS_PAGOS FROM route_rows GROUP BY EMPRESA_ID)
+, shares AS (SELECT *, CASE WHEN PASSAGEIROS_PAGOS IS NOT NULL AND PASSAGEIROS_PAGOS_ROTA > 0
+                       THEN PASSAGEIROS_PAGOS / PASSAGEIROS_PAGOS_ROTA * 100.0 END AS MARKET_SHARE_PCT
+             FROM per_company, (SELECT CAST(COALESCE(SUM(PASSAGEIROS_PAGOS), 0) AS BIGINT) AS PASSAGEIROS_PAGOS_ROTA FROM per_company))
+"""
+
+MARKET_SHARE_SQL = _ROUTE_VIEWS_SQL + _SHARES_SQL + """
+SELECT EMPRESA_ID, EMPRESA_SIGLA, EMPRESA_NOME, PASSAGEIROS_PAGOS, PASSAGEIROS_PAGOS_ROTA, MARKET_SHARE_PCT FROM shares"""
+
+MARKET_HHI_SQL = _ROUTE_VIEWS_SQL + _SHARES_SQL + """
+SELECT SUM(MARKET_SHARE_PCT * MARKET_SHARE_PCT) AS HHI FROM shares"""
+
+PERIOD_COVERAGE_SQL = _ROUTE_VIEWS_SQL + """
+, y AS (SELECT ANO, COUNT(DISTINCT MES) AS n, MIN(MES) AS a, MAX(MES) AS b FROM route_rows WHERE ANO IS NOT NULL GROUP BY ANO)
+SELECT (SELECT MIN(PERIODO) FROM route_rows) AS PERIODO_MIN, (SELECT MAX(PERIODO) FROM route_rows) AS PERIODO_MAX,
+  (SELECT MAX(ANO) FROM y) AS ULTIMO_ANO,
+  (SELECT b FROM y ORDER BY ANO DESC LIMIT 1) AS ULTIMO_MES,
+  (SELECT COALESCE(n = 12 AND a = 1 AND b = 12, false) FROM y ORDER BY ANO DESC LIMIT 1) AS ULTIMO_ANO_COMPLETO"""
+
+ANNUAL_COMPARISON_SQL = _ROUTE_VIEWS_SQL + """
+, y AS (SELECT ANO, COUNT(DISTINCT MES) AS n, MIN(MES) AS a, MAX(MES) AS b FROM route_rows WHERE ANO IS NOT NULL GROUP BY ANO)
+, t AS (SELECT ANO AS yy, CASE WHEN COALESCE(n = 12 AND a = 1 AND b = 12, false) THEN 12 ELSE b END AS mf,
+          COALESCE(n = 12 AND a = 1 AND b = 12, false) AS complete FROM y ORDER BY ANO DESC LIMIT 1)
+, v AS (SELECT SUM(CASE WHEN ANO = yy AND MES <= mf THEN PASSAGEIROS_PAGOS END) AS cur,
+               SUM(CASE WHEN ANO = yy - 1 AND MES <= mf THEN PASSAGEIROS_PAGOS END) AS prev FROM route_rows, t)
+SELECT CAST(yy AS BIGINT) AS ANO_ATUAL, CAST(yy - 1 AS BIGINT) AS ANO_ANTERIOR, CAST(mf AS BIGINT) AS MES_FINAL,
+  CAST(cur AS BIGINT) AS VALOR_ATUAL, CAST(prev AS BIGINT) AS VALOR_ANTERIOR,
+  CASE WHEN cur IS NOT NULL AND prev IS NOT NULL AND prev <> 0
+       THEN (CAST(cur AS DOUBLE) - CAST(prev AS DOUBLE)) / CAST(prev AS DOUBLE) * 100.0 END AS CRESCIMENTO_PCT,
+  CASE WHEN complete THEN 'ANO_COMPLETO' ELSE 'YTD' END AS TIPO_COMPARACAO
+FROM t, v"""
+
+QUALITY_SUMMARY_SQL = _ROUTE_VIEWS_SQL + "\n" + " UNION ALL ".join(
+    f"SELECT '{f}' AS FLAG, CAST(count_if({f}) AS BIGINT) AS OCORRENCIAS FROM route_rows" for f in ANOMALY_FLAGS)
+
+_SERIES_SELECT = f"""
+SELECT PERIODO, {", ".join(f"CAST(SUM({m}) AS BIGINT) AS {m}" for m in MAIN_MEASURES)},
+  {", ".join(f"COALESCE(bool_or({f}), false) AS {f}" for f in ANOMALY_FLAGS)},
+  CASE WHEN SUM(ASK) > 0 AND SUM(RPK) IS NOT NULL THEN CAST(SUM(RPK) AS DOUBLE) / CAST(SUM(ASK) AS DOUBLE) * 100.0 END AS LOAD_FACTOR_PCT,
+  CAST(SUM(ASSENTOS) - SUM(PASSAGEIROS_PAGOS) AS BIGINT) AS SOBRA_ASSENTOS
+"""
+
+MONTHLY_SERIES_SQL = _ROUTE_VIEWS_SQL + _SERIES_SELECT + "FROM route_rows GROUP BY PERIODO"
+
+LOAD_FACTOR_OVER_100_SQL = _ROUTE_VIEWS_SQL + f"""
+SELECT PERIODO, {", ".join(MAIN_MEASURES)}, LOAD_FACTOR_PCT FROM ({_SERIES_SELECT} FROM route_rows GROUP BY PERIODO)
+WHERE LOAD_FACTOR_PCT > 100"""
+
+SERIES_CALENDAR_SQL = _ROUTE_VIEWS_SQL + f"""
+, s AS ({_SERIES_SELECT} FROM window_rows GROUP BY PERIODO)
+, cal AS (SELECT CAST(unnest(generate_series(w.s, w.e, INTERVAL 1 MONTH)) AS DATE) AS PERIODO FROM report_window w)
+SELECT cal.PERIODO, {", ".join(f"s.{m}" for m in MAIN_MEASURES)}, {", ".join(f"s.{f}" for f in ANOMALY_FLAGS)},
+  s.LOAD_FACTOR_PCT, s.SOBRA_ASSENTOS
+FROM cal LEFT JOIN s ON cal.PERIODO = s.PERIODO WHERE (SELECT COUNT(*) FROM s) > 0"""
+
+MISSING_VALUES_SQL = _ROUTE_VIEWS_SQL + f"""
+SELECT {", ".join(f"CAST(count_if({m} IS NULL) AS BIGINT) AS {m}_NULOS" for m in MAIN_MEASURES)},
+  CAST(COUNT(DISTINCT PERIODO) AS BIGINT) AS MESES_COM_REGISTRO,
+  CAST((SELECT (year(e) * 12 + month(e)) - (year(s) * 12 + month(s)) + 1 FROM report_window) AS BIGINT) AS MESES_NO_PERIODO,
+  CAST((SELECT (year(e) * 12 + month(e)) - (year(s) * 12 + month(s)) + 1 FROM report_window) - COUNT(DISTINCT PERIODO) AS BIGINT) AS MESES_SEM_REGISTRO
+FROM window_rows"""
+
+ROUTE_PAIRS_SQL = BASE_VIEWS_SQL + """
+, p AS (SELECT DISTINCT AEROPORTO_DE_ORIGEM_SIGLA AS o, AEROPORTO_DE_DESTINO_SIGLA AS d FROM product
+        WHERE AEROPORTO_DE_ORIGEM_SIGLA IS NOT NULL AND AEROPORTO_DE_DESTINO_SIGLA IS NOT NULL)
+SELECT p.o AS AEROPORTO_DE_ORIGEM_SIGLA, p.d AS AEROPORTO_DE_DESTINO_SIGLA,
+  EXISTS (SELECT 1 FROM p q WHERE q.o = p.d AND q.d = p.o) AS TEM_REVERSO FROM p"""
+
+AVAILABLE_DESTINATIONS_SQL = BASE_VIEWS_SQL + """
+SELECT DISTINCT AEROPORTO_DE_DESTINO_SIGLA AS CODIGO FROM product, ref_route
+WHERE AEROPORTO_DE_ORIGEM_SIGLA = o AND AEROPORTO_DE_DESTINO_SIGLA IS NOT NULL ORDER BY CODIGO"""
+
+DEFAULT_PERIOD_START_SQL = _ROUTE_VIEWS_SQL + """
+, p AS (SELECT DISTINCT PERIODO FROM route_rows WHERE PERIODO IS NOT NULL)
+, r AS (SELECT PERIODO, row_number() OVER (ORDER BY PERIODO DESC) AS k, COUNT(*) OVER () AS n FROM p)
+SELECT CAST((SELECT COUNT(*) FROM p) AS BIGINT) AS PERIODOS,
+  (SELECT CASE WHEN MAX(n) >= 60 THEN MAX(CASE WHEN k = 60 THEN PERIODO END) ELSE MIN(PERIODO) END FROM r) AS INICIO_PADRAO,
+  (SELECT MAX(PERIODO) FROM p) AS FIM_PADRAO"""
+
+_COMPANY_MONTH_SQL = """
+, pc AS (SELECT ROTA_DIRECIONAL, PERIODO, EMPRESA_ID, SUM(PASSAGEIROS_PAGOS) AS P FROM product GROUP BY ALL)
+, sh AS (SELECT *, SUM(P) OVER (PARTITION BY ROTA_DIRECIONAL, PERIODO) AS T FROM pc)
+, sh2 AS (SELECT *, CASE WHEN P IS NOT NULL AND T > 0 THEN P / T * 100.0 END AS S FROM sh)
+"""
+
+MONTHLY_HHI_TREND_SQL = BASE_VIEWS_SQL + _COMPANY_MONTH_SQL + """
+SELECT ROTA_DIRECIONAL, PERIODO, CAST(SUM(P) AS BIGINT) AS PASSAGEIROS_PAGOS,
+  CAST(COALESCE(count_if(P > 0), 0) AS BIGINT) AS COMPANHIAS_COM_PASSAGEIROS, SUM(S * S) AS HHI, MAX(S) AS MAIOR_SHARE_PCT
+FROM sh2 GROUP BY ROTA_DIRECIONAL, PERIODO"""
+
+AIRPORT_MONTH_TOTALS_SQL = BASE_VIEWS_SQL + """
+, roles AS (SELECT AEROPORTO_DE_ORIGEM_SIGLA AS ICAO, true AS dep, * FROM product
+            UNION ALL BY NAME SELECT AEROPORTO_DE_DESTINO_SIGLA AS ICAO, false AS dep, * FROM product)
+SELECT ICAO, PERIODO,
+  CAST(SUM(CASE WHEN dep THEN PASSAGEIROS_PAGOS END) AS BIGINT) AS PASSAGEIROS_PARTIDA,
+  CAST(SUM(CASE WHEN NOT dep THEN PASSAGEIROS_PAGOS END) AS BIGINT) AS PASSAGEIROS_CHEGADA,
+  CAST(SUM(CASE WHEN dep THEN DECOLAGENS END) AS BIGINT) AS DECOLAGENS,
+  CAST(SUM(CASE WHEN dep THEN ASSENTOS END) AS BIGINT) AS ASSENTOS_PARTIDA,
+  CAST(COUNT(DISTINCT ROTA_DIRECIONAL) AS BIGINT) AS ROTAS, CAST(COUNT(DISTINCT EMPRESA_ID) AS BIGINT) AS COMPANHIAS
+FROM roles GROUP BY ICAO, PERIODO"""
+
+COMPANY_ANNUAL_GROWTH_SQL = BASE_VIEWS_SQL + """
+, r AS (SELECT p.* , l.y, l.m FROM product p, latest_window l WHERE p.ANO IN (l.y - 1, l.y) AND p.MES <= l.m)
+, a AS (SELECT EMPRESA_ID, MAX(EMPRESA_SIGLA) AS EMPRESA_SIGLA, MAX(EMPRESA_NOME) AS EMPRESA_NOME,
+          CAST(SUM(CASE WHEN ANO = y THEN PASSAGEIROS_PAGOS END) AS BIGINT) AS PASSAGEIROS_ATUAL,
+          CAST(SUM(CASE WHEN ANO = y - 1 THEN PASSAGEIROS_PAGOS END) AS BIGINT) AS PASSAGEIROS_ANTERIOR,
+          CAST(COUNT(DISTINCT CASE WHEN ANO = y THEN MES END) AS BIGINT) AS MESES_ATUAL,
+          CAST(COUNT(DISTINCT CASE WHEN ANO = y - 1 THEN MES END) AS BIGINT) AS MESES_ANTERIOR,
+          count_if(PASSAGEIROS_PAGOS IS NULL) AS nn, MAX(m) AS mm FROM r GROUP BY EMPRESA_ID)
+SELECT EMPRESA_ID, EMPRESA_SIGLA, EMPRESA_NOME, PASSAGEIROS_ATUAL, PASSAGEIROS_ANTERIOR, MESES_ATUAL, MESES_ANTERIOR,
+  CASE WHEN MESES_ATUAL = mm AND MESES_ANTERIOR = mm AND nn = 0 AND PASSAGEIROS_ANTERIOR > 0
+       THEN (PASSAGEIROS_ATUAL / PASSAGEIROS_ANTERIOR - 1) * 100 END AS CRESCIMENTO_PCT
+FROM a"""
+
+ROUTE_MONTH_PANEL_SQL = BASE_VIEWS_SQL + f"""
+, s AS (SELECT ROTA_DIRECIONAL, AEROPORTO_DE_ORIGEM_SIGLA, AEROPORTO_DE_DESTINO_SIGLA, PERIODO,
+          {", ".join(f"CAST(SUM({m}) AS BIGINT) AS {m}" for m in MAIN_MEASURES)}
+        FROM product WHERE PERIODO IS NOT NULL GROUP BY ALL)
+, r AS (SELECT ROTA_DIRECIONAL, AEROPORTO_DE_ORIGEM_SIGLA, AEROPORTO_DE_DESTINO_SIGLA, MIN(PERIODO) AS a,
+          MAX(PERIODO) AS b FROM s GROUP BY ALL)
+, g AS (SELECT ROTA_DIRECIONAL, AEROPORTO_DE_ORIGEM_SIGLA, AEROPORTO_DE_DESTINO_SIGLA,
+          CAST(unnest(generate_series(a, b, INTERVAL 1 MONTH)) AS DATE) AS PERIODO FROM r)
+SELECT g.*, {", ".join(f"s.{m}" for m in MAIN_MEASURES)},
+  CASE WHEN s.ASK > 0 AND s.RPK IS NOT NULL THEN CAST(s.RPK AS DOUBLE) / CAST(s.ASK AS DOUBLE) * 100.0 END AS LOAD_FACTOR_PCT,
+  s.PERIODO IS NOT NULL AS TEM_REGISTRO
+FROM g LEFT JOIN s ON g.ROTA_DIRECIONAL IS NOT DISTINCT FROM s.ROTA_DIRECIONAL
+  AND g.AEROPORTO_DE_ORIGEM_SIGLA IS NOT DISTINCT FROM s.AEROPORTO_DE_ORIGEM_SIGLA
+  AND g.AEROPORTO_DE_DESTINO_SIGLA IS NOT DISTINCT FROM s.AEROPORTO_DE_DESTINO_SIGLA AND g.PERIODO = s.PERIODO"""

@@ -304,3 +304,116 @@ SELECT u.*,
   COALESCE(ASSENTOS = 0 AND PASSAGEIROS_PAGOS > 0, false) AS FLAG_ASSENTOS_ZERO_PASSAGEIROS_POSITIVOS
 FROM universe_flags u
 """
+
+
+# --- Reference SQL of the whole chain, and of the universe queries ------------------------
+
+from marketlens.operators.prepare import PREPARED_TRAFFIC_SQL  # noqa: E402
+from marketlens.operators.routes import (  # noqa: E402
+    AGGREGATED_ROUTES_SQL, OUTLIER_THRESHOLDS_SQL, PROCESSED_ROUTES_SQL,
+)
+
+# Views of the chain from traffic_raw to the product, plus the default parameters: the
+# reference route with the most product rows, the latest window, the report window.
+BASE_VIEWS_SQL = f"""
+WITH prepared_traffic AS ({PREPARED_TRAFFIC_SQL}),
+aggregated_routes AS ({AGGREGATED_ROUTES_SQL}),
+outlier_thresholds AS ({OUTLIER_THRESHOLDS_SQL}),
+processed_routes AS ({PROCESSED_ROUTES_SQL}),
+universe_base AS ({UNIVERSE_FLAGS_SQL}),
+universe_flags AS ({UNIVERSE_FLAGGED_SQL}),
+product_flagged AS ({PRODUCT_FLAGS_SQL}),
+product AS (SELECT * FROM product_flagged WHERE FLAG_UNIVERSO_MVP_V2),
+ref_route AS (
+  SELECT w.ICAO_ORIGEM AS o, w.ICAO_DESTINO AS d
+  FROM watch_routes w LEFT JOIN (SELECT ROTA_DIRECIONAL, COUNT(*) AS n FROM product GROUP BY 1) c
+    ON c.ROTA_DIRECIONAL = w.ICAO_ORIGEM || '>' || w.ICAO_DESTINO
+  ORDER BY COALESCE(n, 0) DESC, w.ROTA_IATA LIMIT 1),
+latest_window AS (
+  SELECT y, (SELECT MAX(MES) FROM product WHERE ANO = y) AS m FROM (SELECT MAX(ANO) AS y FROM product)),
+route_last AS (
+  SELECT COALESCE((SELECT MAX(PERIODO) FROM product, ref_route
+                   WHERE AEROPORTO_DE_ORIGEM_SIGLA = o AND AEROPORTO_DE_DESTINO_SIGLA = d),
+                  (SELECT MAX(PERIODO) FROM product)) AS last),
+report_window AS (SELECT make_date(year(last) - 2, 1, 1) AS s, last AS e FROM route_last)
+"""
+
+UNIVERSE_HISTORY_ORACLE_SQL = BASE_VIEWS_SQL + """
+SELECT ROTA_DIRECIONAL, EMPRESA_ID,
+  COALESCE(bool_or(COALESCE(GRUPO_DE_VOO = 'REGULAR', false) AND COALESCE(FLAG_EVIDENCIA_TRANSPORTE_PASSAGEIROS, false)), false)
+    AS FLAG_HISTORICO_PASSAGEIROS_ROTA_EMPRESA
+FROM processed_routes GROUP BY ALL"""
+
+UNIVERSE_FLAGS_ORACLE_SQL = BASE_VIEWS_SQL + "SELECT * FROM universe_flags"
+PRODUCT_FLAGS_ORACLE_SQL = BASE_VIEWS_SQL + "SELECT * FROM product_flagged"
+PRODUCT_ORACLE_SQL = BASE_VIEWS_SQL + "SELECT * FROM product"
+
+YEAR_COVERAGE_SQL = BASE_VIEWS_SQL + """
+, y AS (SELECT ANO, CAST(COUNT(DISTINCT MES) AS BIGINT) AS MESES_DISPONIVEIS, MIN(MES) AS PRIMEIRO_MES_DISPONIVEL,
+         MAX(MES) AS ULTIMO_MES_DISPONIVEL FROM product GROUP BY ANO),
+c AS (SELECT *, COALESCE(MESES_DISPONIVEIS = 12 AND PRIMEIRO_MES_DISPONIVEL = 1 AND ULTIMO_MES_DISPONIVEL = 12, false) AS ANO_COMPLETO FROM y)
+SELECT *, NOT ANO_COMPLETO AS ANO_PARCIAL, (SELECT MAX(ANO) FROM c WHERE ANO_COMPLETO) AS ULTIMO_ANO_COMPLETO FROM c"""
+
+UNIVERSE_SUMMARY_SQL = BASE_VIEWS_SQL + """
+, u(UNIVERSO, F) AS (VALUES ('CANDIDATO_DOMESTICO_ANTES_DA_VALIDACAO_OD', 1), ('MVP_DOMESTICO_RECOMENDADO', 2),
+                            ('REGULAR_PASSAGEIROS_INCLUINDO_INTERNACIONAL', 3)),
+t AS (SELECT u.UNIVERSO, f.* FROM universe_flags f JOIN u ON
+        (u.F = 1 AND f.FLAG_CANDIDATO_MVP_DOMESTICO) OR (u.F = 2 AND f.FLAG_UNIVERSO_MVP_RECOMENDADO)
+        OR (u.F = 3 AND f.FLAG_UNIVERSO_REGULAR_COM_INTERNACIONAL))
+SELECT u.UNIVERSO,
+  CAST((SELECT COUNT(*) FROM t WHERE t.UNIVERSO = u.UNIVERSO) AS BIGINT) AS REGISTROS,
+  CAST(COALESCE((SELECT SUM(PASSAGEIROS_PAGOS) FROM t WHERE t.UNIVERSO = u.UNIVERSO), 0) AS BIGINT) AS PASSAGEIROS_PAGOS,
+  CAST((SELECT COUNT(DISTINCT ROTA_DIRECIONAL) FROM t WHERE t.UNIVERSO = u.UNIVERSO) AS BIGINT) AS ROTAS,
+  CAST((SELECT COUNT(DISTINCT EMPRESA_ID) + MAX(CASE WHEN EMPRESA_ID IS NULL THEN 1 ELSE 0 END) FROM t WHERE t.UNIVERSO = u.UNIVERSO) AS BIGINT) AS COMPANHIAS,
+  CAST((SELECT COUNT(DISTINCT c) FROM (SELECT AEROPORTO_DE_ORIGEM_SIGLA AS c FROM t WHERE t.UNIVERSO = u.UNIVERSO
+        UNION ALL SELECT AEROPORTO_DE_DESTINO_SIGLA FROM t WHERE t.UNIVERSO = u.UNIVERSO)) AS BIGINT) AS AEROPORTOS,
+  (SELECT MIN(PERIODO) FROM t WHERE t.UNIVERSO = u.UNIVERSO) AS PERIODO_MIN,
+  (SELECT MAX(PERIODO) FROM t WHERE t.UNIVERSO = u.UNIVERSO) AS PERIODO_MAX
+FROM u"""
+
+FLAG_AUDIT_SQL = BASE_VIEWS_SQL + """
+SELECT
+  CAST(count_if(FLAG_VOO_REGULAR <> COALESCE(GRUPO_DE_VOO = 'REGULAR', false)) AS BIGINT) AS ERROS_FLAG_REGULAR,
+  CAST(count_if(FLAG_UNIVERSO_MVP <> (COALESCE(GRUPO_DE_VOO = 'REGULAR', false) AND FLAG_EVIDENCIA_TRANSPORTE_PASSAGEIROS)) AS BIGINT) AS ERROS_FLAG_UNIVERSO,
+  CAST(count_if(FLAG_UNIVERSO_MVP) AS BIGINT) AS REGISTROS_FLAG_ATUAL,
+  CAST(count_if(FLAG_CANDIDATO_MVP_DOMESTICO AND FLAG_EVIDENCIA_TRANSPORTE_PASSAGEIROS = false) AS BIGINT) AS MESES_RECUPERADOS_PELO_HISTORICO_CANDIDATO,
+  CAST(count_if(FLAG_UNIVERSO_MVP_RECOMENDADO AND FLAG_EVIDENCIA_TRANSPORTE_PASSAGEIROS = false) AS BIGINT) AS MESES_RECUPERADOS_PELO_HISTORICO_MVP,
+  CAST(count_if(FLAG_CANDIDATO_MVP_DOMESTICO AND FLAG_EVIDENCIA_TRANSPORTE_PASSAGEIROS = false AND DECOLAGENS > 0) AS BIGINT) AS MESES_RECUPERADOS_COM_DECOLAGENS
+FROM universe_flags"""
+
+FLAG_MATRIX_SQL = BASE_VIEWS_SQL + """
+SELECT COALESCE(FLAG_UNIVERSO_MVP_V2, false) AS FLAG_UNIVERSO_MVP_V2, COALESCE(FLAG_UNIVERSO_MVP, false) AS FLAG_UNIVERSO_MVP,
+  CAST(COUNT(*) AS BIGINT) AS REGISTROS FROM product_flagged GROUP BY 1, 2"""
+
+_DIMS_SQL = ", ".join(DIMENSIONS)
+
+PRODUCT_SUMMARY_SQL = BASE_VIEWS_SQL + f"""
+SELECT CAST(COUNT(*) AS BIGINT) AS REGISTROS,
+  CAST(COUNT(DISTINCT ROTA_DIRECIONAL) + MAX(CASE WHEN ROTA_DIRECIONAL IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS ROTAS,
+  CAST((SELECT COUNT(DISTINCT c) + MAX(CASE WHEN c IS NULL THEN 1 ELSE 0 END) FROM (
+      SELECT AEROPORTO_DE_ORIGEM_SIGLA AS c FROM product UNION ALL SELECT AEROPORTO_DE_DESTINO_SIGLA FROM product)) AS BIGINT) AS AEROPORTOS,
+  CAST(COUNT(DISTINCT EMPRESA_ID) + MAX(CASE WHEN EMPRESA_ID IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS COMPANHIAS,
+  MIN(PERIODO) AS PERIODO_MIN, MAX(PERIODO) AS PERIODO_MAX,
+  CAST(count_if(FLAG_REGISTRO_RECUPERADO_MVP_V2) AS BIGINT) AS RECUPERADOS,
+  CAST(count_if(FLAG_UNIVERSO_MVP) AS BIGINT) AS FLAG_ANTIGA_VERDADEIRA,
+  CAST(COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT {_DIMS_SQL} FROM product)) AS BIGINT) AS DUPLICADOS_GRAO,
+  (SELECT list(g ORDER BY g NULLS FIRST) FROM (SELECT DISTINCT GRUPO_DE_VOO AS g FROM product)) AS GRUPOS_DE_VOO,
+  (SELECT list(g ORDER BY g NULLS FIRST) FROM (SELECT DISTINCT NATUREZA AS g FROM product)) AS NATUREZAS
+FROM product"""
+
+GRAIN_DUPLICATES_SQL = BASE_VIEWS_SQL + f"""
+SELECT CAST(COUNT(*) AS BIGINT) AS REGISTROS,
+  CAST((SELECT COUNT(*) FROM (SELECT DISTINCT {_DIMS_SQL} FROM processed_routes)) AS BIGINT) AS CHAVES_DISTINTAS,
+  CAST(COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT {_DIMS_SQL} FROM processed_routes)) AS BIGINT) AS DUPLICADOS
+FROM processed_routes"""
+
+YTD_UNIVERSE_SQL = BASE_VIEWS_SQL + """
+, b AS (SELECT y, (SELECT MAX(MES) FROM universe_flags WHERE ANO = y) AS m FROM (SELECT MAX(ANO) AS y FROM universe_flags)),
+s AS (SELECT
+   COALESCE(SUM(CASE WHEN ANO = y AND MES <= m THEN PASSAGEIROS_PAGOS END), 0) AS cur,
+   COALESCE(SUM(CASE WHEN ANO = y - 1 AND MES <= m THEN PASSAGEIROS_PAGOS END), 0) AS prev
+ FROM universe_flags, b WHERE FLAG_UNIVERSO_MVP_RECOMENDADO)
+SELECT y AS ANO_ATUAL, y - 1 AS ANO_ANTERIOR, m AS MES_FINAL, CAST(cur AS BIGINT) AS PASSAGEIROS_ATUAL,
+  CAST(prev AS BIGINT) AS PASSAGEIROS_ANTERIOR,
+  CASE WHEN prev <> 0 THEN (cur / prev - 1) * 100 END AS CRESCIMENTO_PCT
+FROM b, s"""

@@ -67,3 +67,39 @@ def registry_key_duplicates(national: DataFrame, open_list: DataFrame) -> DataFr
     b = open_list.groupBy("ICAO").agg(F.count(F.lit(1)).alias("LINHAS")).where("LINHAS > 1") \
         .select(F.lit("OURAIRPORTS").alias("FONTE"), "ICAO", "LINHAS")
     return a.unionByName(b)
+
+
+# --- Reference SQL (DuckDB) ------------------------------------------------------------------
+
+_WS = r"[\s\x{0B}\x{85}\p{Z}]"
+
+
+def _sql_clean(c: str) -> str:
+    s = f"regexp_replace({c}, '^{_WS}+|{_WS}+$', '', 'g')"
+    return f"CASE WHEN {s} IN ('', '...', 'N/I', 'NULL') THEN NULL ELSE {s} END"
+
+
+def _sql_coord(c: str) -> str:
+    t = f"regexp_replace({_sql_clean(c)}, ',', '.')"
+    return (f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+            f"THEN TRY_CAST({t} AS DOUBLE) END")
+
+
+REGISTRY_NATIONAL_CLEAN_SQL = f"""
+SELECT upper({_sql_clean("SIGLA_ICAO_AERODROMO")}) AS ICAO,
+  CASE WHEN regexp_full_match({_sql_clean("SIGLA_IATA_AERODROMO")}, '[A-Z]{{3}}') THEN {_sql_clean("SIGLA_IATA_AERODROMO")} END AS ANAC_IATA,
+  {_sql_clean("NOME_AERODROMO")} AS ANAC_NOME, {_sql_clean("MUNICIPIO_AERODROMO")} AS ANAC_MUNICIPIO,
+  {_sql_clean("ESTADO_AERODROMO")} AS ANAC_UF, {_sql_clean("PAIS_AERODROMO")} AS ANAC_PAIS,
+  {_sql_coord("LATITUDE")} AS ANAC_LATITUDE, {_sql_coord("LONGITUDE")} AS ANAC_LONGITUDE
+FROM airport_registry"""
+
+REGISTRY_OPEN_CLEAN_SQL = """
+SELECT upper(icao_code) AS ICAO, CASE WHEN regexp_full_match(iata_code, '[A-Z]{3}') THEN iata_code END AS OA_IATA,
+  name AS OA_NOME, municipality AS OA_MUNICIPIO, split_part(iso_region, '-', -1) AS OA_UF, iso_country AS OA_PAIS,
+  CAST(latitude_deg AS DOUBLE) AS OA_LATITUDE, CAST(longitude_deg AS DOUBLE) AS OA_LONGITUDE
+FROM airport_open_data WHERE icao_code IS NOT NULL"""
+
+REGISTRY_KEY_DUPLICATES_SQL = f"""
+SELECT 'ANAC_SIROS' AS FONTE, ICAO, CAST(COUNT(*) AS BIGINT) AS LINHAS FROM ({REGISTRY_NATIONAL_CLEAN_SQL}) GROUP BY ICAO HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'OURAIRPORTS' AS FONTE, ICAO, CAST(COUNT(*) AS BIGINT) AS LINHAS FROM ({REGISTRY_OPEN_CLEAN_SQL}) GROUP BY ICAO HAVING COUNT(*) > 1"""
