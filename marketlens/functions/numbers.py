@@ -12,30 +12,34 @@ _INTEGER_TEXT = r"^-?[0-9]+$"
 _DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def parse_integer(c: Column | str) -> Column:
-    """Cleaned text of an optional minus sign and ASCII digits as bigint, else null."""
-    cleaned = clean_text(c)
-    return F.when(cleaned.rlike(_INTEGER_TEXT), cleaned.try_cast("bigint"))
+def parse_integer(c: Column | str, cleaned: bool = False) -> Column:
+    """Cleaned text of an optional minus sign and ASCII digits as bigint, else null.
+
+    Spark's integral cast already rejects everything else except a leading '+', which is
+    excluded explicitly (no regular expression on the hot path).
+    """
+    text = col_of(c) if cleaned else clean_text(c)
+    return F.when(~text.startswith("+"), text.try_cast("bigint"))
 
 
-def parse_decimal_comma(c: Column | str) -> Column:
+def parse_decimal_comma(c: Column | str, cleaned: bool = False) -> Column:
     """Published decimal form: drop every '.', read ',' as the decimal point.
 
     '1.234,5' -> 1234.5; '12.5' -> 125.0; unreadable text -> null.
     """
-    normalized = F.translate(clean_text(c), ",.", ".")
+    normalized = F.translate(col_of(c) if cleaned else clean_text(c), ",.", ".")
     return F.when(normalized.rlike(_DECIMAL_TEXT), normalized.try_cast("double"))
 
 
 def parse_profile_number(c: Column | str) -> Column:
     """Lenient reading used by the profile: only when a ',' is present are dots
-    thousands marks (removed) and the first ',' the decimal point."""
+    thousands marks (removed) and the ',' the decimal point ('1.234,5' -> 1234.5,
+    '1.234' -> 1.234). Text with characters other than digits, sign, point and exponent
+    is unparseable; the rest is read as a double (no regular expression)."""
     stripped = strip_unicode(c)
-    normalized = F.when(
-        stripped.contains(","),
-        F.regexp_replace(F.regexp_replace(stripped, r"\.", ""), r"^([^,]*),", "$1."),
-    ).otherwise(stripped)
-    return F.when(normalized.rlike(_DECIMAL_TEXT), normalized.try_cast("double"))
+    normalized = F.when(stripped.contains(","), F.translate(stripped, ",.", ".")).otherwise(stripped)
+    plain = F.translate(normalized, "0123456789+-.eE", "") == ""
+    return F.when(plain & (F.length(normalized) > 0), normalized.try_cast("double"))
 
 
 def zero_sum(c: Column | str) -> Column:

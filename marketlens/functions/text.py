@@ -7,9 +7,15 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading/trailing Unicode whitespace (space, tab, no-break space and the rest of the
-# White_Space property); Spark's trim() only removes U+0020.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters (tab to carriage return, space, next line, no-break
+# space, ogham space, en quad to hair space, line and paragraph separators, narrow
+# no-break space, medium mathematical space, ideographic space). Spark's plain trim()
+# only removes U+0020.
+UNICODE_WHITESPACE = (
+    "\u0009\u000a\u000b\u000c\u000d\u0020\u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Alternating runs of letters and non-letters, used for title case.
 _LETTER_RUNS = r"(\p{L}+|\P{L}+)"
@@ -25,8 +31,11 @@ def col_of(c: Column | str) -> Column:
 
 
 def strip_unicode(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode whitespace; null stays null."""
-    return F.regexp_replace(col_of(c), _EDGE_SPACE, "")
+    """Remove leading and trailing Unicode whitespace; null stays null.
+
+    A character-set trim (no regular expression), so it stays cheap inside codegen.
+    """
+    return F.btrim(col_of(c), F.lit(UNICODE_WHITESPACE))
 
 
 def clean_text(c: Column | str) -> Column:

@@ -330,7 +330,8 @@ ref_route AS (
     ON c.ROTA_DIRECIONAL = w.ICAO_ORIGEM || '>' || w.ICAO_DESTINO
   ORDER BY COALESCE(n, 0) DESC, w.ROTA_IATA LIMIT 1),
 latest_window AS (
-  SELECT y, (SELECT MAX(MES) FROM product WHERE ANO = y) AS m FROM (SELECT MAX(ANO) AS y FROM product)),
+  SELECT y, (SELECT MAX(MES) FROM product WHERE ANO = y AND PERIODO IS NOT NULL) AS m
+  FROM (SELECT MAX(ANO) AS y FROM product WHERE PERIODO IS NOT NULL)),
 route_last AS (
   SELECT COALESCE((SELECT MAX(PERIODO) FROM product, ref_route
                    WHERE AEROPORTO_DE_ORIGEM_SIGLA = o AND AEROPORTO_DE_DESTINO_SIGLA = d),

@@ -17,6 +17,7 @@ from marketlens.operators import metrics as met
 from marketlens.operators import routes as rt
 from marketlens.operators import universe as uni
 from marketlens.operators.metrics import Slice
+from marketlens.operators.prepare import spread_small_input
 from marketlens.plans.tables import TrafficTables
 from marketlens.sources import registries as reg
 from marketlens.sources.traffic import read_table
@@ -406,7 +407,7 @@ def coverage_card(spark, data_dir) -> DataFrame:
 # -- audit of the raw extract -------------------------------------------------------------------
 
 def _raw(spark, data_dir) -> DataFrame:
-    return read_table(spark, data_dir, "traffic_raw")
+    return spread_small_input(read_table(spark, data_dir, "traffic_raw"))
 
 
 def audit_missing(spark, data_dir) -> DataFrame:

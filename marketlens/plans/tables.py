@@ -113,9 +113,10 @@ class TrafficTables:
 
     @cached_property
     def latest_window(self) -> tuple[int, int]:
-        """Latest year of the product and its greatest month."""
-        y = self.product.agg(F.max("ANO").alias("Y")).first()["Y"]
-        m = self.product.where(F.col("ANO") == y).agg(F.max("MES").alias("M")).first()["M"]
+        """Latest year of the product and its greatest month, over rows with a valid month."""
+        dated = self.product.where(F.col("PERIODO").isNotNull())
+        y = dated.agg(F.max("ANO").alias("Y")).first()["Y"]
+        m = dated.where(F.col("ANO") == y).agg(F.max("MES").alias("M")).first()["M"]
         return int(y), int(m)
 
     @cached_property
