@@ -47,16 +47,11 @@ def nearest_rank_position(q: Fraction, n: int) -> int:
 
 
 def _unpivot_thresholds(one_row: DataFrame, measures: list[str]) -> DataFrame:
-    """One row of <measure>__<stat> columns -> one row per measure."""
+    """One row of <measure>__<stat> columns -> one row per measure (a single ``stack``)."""
     stats = ["Q1", "Q3", "P99", "P999", "MAX"]
-    parts = [
-        one_row.select(F.lit(m).alias("METRICA"),
-                       *[F.col(f"{m}__{s}").cast("double").alias(s) for s in stats])
-        for m in measures
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    parts = ", ".join(
+        f"'{m}', " + ", ".join(f"CAST(`{m}__{s}` AS DOUBLE)" for s in stats) for m in measures)
+    out = one_row.selectExpr(f"stack({len(measures)}, {parts}) AS (METRICA, {', '.join(stats)})")
     return out.withColumn(
         "LIMITE_IQR_3X", F.col("Q3") + F.lit(float(IQR_FACTOR)) * (F.col("Q3") - F.col("Q1"))
     ).select(*THRESHOLD_COLUMNS)

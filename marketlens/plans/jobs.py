@@ -177,8 +177,10 @@ def audit_raw_traffic(spark: SparkSession, data_dir: str, out_root: str) -> Data
 
 def write_window_catalogues(catalogues: DataFrame, root: str) -> str:
     """Write the per-window catalogues partitioned by window; a rerun replaces only the
-    windows it writes (dynamic partition overwrite)."""
-    catalogues.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+    windows it writes (dynamic partition overwrite). Rows are clustered by window first so
+    each window is one file (a window holds one row per route)."""
+    catalogues.repartition("ANO_JANELA", "MES_FINAL") \
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .option("compression", "zstd").partitionBy("ANO_JANELA", "MES_FINAL").parquet(root)
     return root
 

@@ -256,7 +256,12 @@ def markets_card(spark, data_dir) -> DataFrame:
 
 
 def catalogue_all_windows(spark, data_dir) -> DataFrame:
-    return disc.catalogue_all_windows(_t(spark, data_dir).product)
+    """Writes one catalogue per window (partitioned by window) and reads them back."""
+    from marketlens.plans.jobs import write_window_catalogues
+    root = scratch_path(spark, "catalogues")
+    write_window_catalogues(disc.catalogue_all_windows(_t(spark, data_dir).product), root)
+    back = spark.read.parquet(root)
+    return back.select(*disc.catalogue_all_windows_columns())
 
 
 # -- airport dimension ---------------------------------------------------------------------
