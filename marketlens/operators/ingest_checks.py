@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import count_distinct_with_null, count_true, zero_sum
+from marketlens.operators.universe import BASE_VIEWS_SQL
 from marketlens.schema import (
     COMPANY, DESTINATION_CODE, MAIN_MEASURES, ORIGIN_CODE, PERIOD, RECORD_NUMBER,
     LINES_BEFORE_FIRST_RECORD, ROUTE,
@@ -210,7 +211,6 @@ def approx_distinct_counts(processed: DataFrame, lg_k: int = HLL_LG_K) -> DataFr
 
 # --- Reference SQL (DuckDB) ------------------------------------------------------------------
 
-from marketlens.operators.universe import BASE_VIEWS_SQL  # noqa: E402
 
 PREPARED_TRAFFIC_ORACLE_SQL = BASE_VIEWS_SQL + "SELECT * FROM prepared_traffic"
 AGGREGATED_ROUTES_ORACLE_SQL = BASE_VIEWS_SQL + "SELECT * FROM aggregated_routes"

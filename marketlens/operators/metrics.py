@@ -12,7 +12,7 @@ from marketlens.functions.numbers import (
     any_true, count_distinct_with_null, count_true, growth_percent, safe_ratio,
 )
 from marketlens.functions.text import company_display_name
-from marketlens.operators.universe import year_coverage
+from marketlens.operators.universe import BASE_VIEWS_SQL, year_coverage
 from marketlens.schema import (
     ANOMALY_FLAGS, COMPANY, DESTINATION_CODE, MAIN_MEASURES, ORIGIN_CODE, PERIOD, ROUTE,
 )
@@ -445,7 +445,6 @@ def route_month_panel(product: DataFrame) -> DataFrame:
 
 # --- Reference SQL (DuckDB) over the input tables, with the default parameters -----------
 
-from marketlens.operators.universe import BASE_VIEWS_SQL  # noqa: E402
 
 # The product rows of the default route (view route_rows) for the slice queries.
 _ROUTE_VIEWS_SQL = BASE_VIEWS_SQL + """

@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import any_true, count_distinct_with_null, count_true, zero_sum
+from marketlens.operators.prepare import PREPARED_TRAFFIC_SQL
+from marketlens.operators.routes import (
+    AGGREGATED_ROUTES_SQL, OUTLIER_THRESHOLDS_SQL, PROCESSED_ROUTES_SQL,
+)
 from marketlens.schema import (
     ANOMALY_FLAGS, COMPANY, DESTINATION_CODE, DIMENSIONS, DOMESTIC_NATURE, HOME_COUNTRY,
     ORIGIN_CODE, PRODUCT_COLUMNS, REGULAR, ROUTE, SCOPE_DOMESTIC, SCOPE_INTERNATIONAL,
@@ -308,10 +312,6 @@ FROM universe_flags u
 
 # --- Reference SQL of the whole chain, and of the universe queries ------------------------
 
-from marketlens.operators.prepare import PREPARED_TRAFFIC_SQL  # noqa: E402
-from marketlens.operators.routes import (  # noqa: E402
-    AGGREGATED_ROUTES_SQL, OUTLIER_THRESHOLDS_SQL, PROCESSED_ROUTES_SQL,
-)
 
 # Views of the chain from traffic_raw to the product, plus the default parameters: the
 # reference route with the most product rows, the latest window, the report window.
