@@ -115,9 +115,10 @@ class TrafficTables:
     def latest_window(self) -> tuple[int, int]:
         """Latest year of the product and its greatest month, over rows with a valid month."""
         dated = self.product.where(F.col("PERIODO").isNotNull())
-        y = dated.agg(F.max("ANO").alias("Y")).first()["Y"]
-        m = dated.where(F.col("ANO") == y).agg(F.max("MES").alias("M")).first()["M"]
-        return int(y), int(m)
+        latest = dated.agg(F.max(F.struct("ANO", "MES")).alias("L")).first()["L"]
+        if latest is None:
+            raise ValueError("the product has no dated row")
+        return int(latest["ANO"]), int(latest["MES"])
 
     @cached_property
     def report_window(self):
