@@ -32,7 +32,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 BLOCK_IDS = 1 << 16
 # Text stretches whose ids are remembered by each worker.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 CHUNK_SCHEMA = "shard int, chunk int, doc_ids array<bigint>, lengths array<bigint>, blocks array<array<binary>>"
 DOCUMENT_SCHEMA = "shard int, chunk int, place int, doc_id bigint, n_tokens bigint, ids_crc32 bigint"
@@ -41,13 +41,13 @@ DOCUMENT_SCHEMA = "shard int, chunk int, place int, doc_id bigint, n_tokens bigi
 class StretchTokenizer:
     """The tokenizer of a file, asked only once for each stretch of text.
 
-    Its rules never join characters before white space with that white space, so a text can be
-    cut there and each stretch, a space and a word as a rule, encoded alone. That holds for
-    plain spaces and line breaks; a text with other white space, or with the name of a special
-    token, is encoded in one piece.
+    Its rules never join characters before white space with that white space, nor letters with
+    a stop behind them, so a text can be cut there and each stretch, a space and a word as a
+    rule, encoded alone. That holds for plain spaces and line breaks; a text with other white
+    space, or with the name of a special token, is encoded in one piece.
     """
 
-    stretches = re.compile(r"[ \n]*[^ \n]+|[ \n]+").findall
+    stretches = re.compile(r"[ \n]*[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[.,;:!? \n])|[ \n]*[^ \n]+|[ \n]+").findall
 
     def __init__(self, path: str) -> None:
         self.lib = Tokenizer.from_file(path)
