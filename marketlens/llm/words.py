@@ -7,6 +7,7 @@ a word. The memory in use follows the slice of text being hashed, not the batch.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -71,17 +72,24 @@ class _Powers:
         return cls.up, cls.down
 
 
-def hash_words(texts: pa.Array, fold: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash every word of every text.
+class Words(NamedTuple):
+    """Words of a run of texts: those of text i are at ``bounds[i]`` up to ``bounds[i + 1]``."""
+
+    hashes: np.ndarray
+    bounds: np.ndarray
+    first: np.ndarray  # positions of their first and last bytes in the bytes of all texts
+    last: np.ndarray
+    starts: dict[int, np.ndarray]  # hashes of the first n bytes of each word, by n
+
 
-    Returns the hashes and n + 1 bounds: the words of text i are ``hashes[bounds[i]:bounds[i + 1]]``.
-    A null text has no words.
-    """
+def find_words(texts: pa.Array, fold: np.ndarray, prefixes: tuple[int, ...] = ()) -> Words:
+    """Find and hash every word of every text; a null text has none."""
     data, at = text_bytes(texts)
-    found, starts, begin = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
+    parts: list[list[np.ndarray]] = [[] for _ in range(3 + len(prefixes))]
+    begin = 0
     while begin < len(data):
         end = begin + SLICE_BYTES
-        while end < len(data):  # no word is cut: go on to the next separator or text
+        while end < len(data):  # no word is cut: go on to the next separator
             near = np.flatnonzero(fold[data[end : end + 4096]] == 0)
             if len(near):
                 end += int(near[0])
@@ -97,10 +105,20 @@ def hash_words(texts: pa.Array, fold: np.ndarray) -> tuple[np.ndarray, np.ndarra
         first, last = np.flatnonzero(first), np.flatnonzero(last)
         up, down = _Powers.to(len(part) + 1)
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(part * up[: len(part)], dtype=np.uint64)])
-        found.append(mixed((sums[last + 1] - sums[first]) * down[first]))
-        starts.append(first + begin)
+        ends = [last, *(np.minimum(last, first + n - 1) for n in prefixes)]
+        found = [mixed((sums[e + 1] - sums[first]) * down[first]) for e in ends]
+        for all_parts, new in zip(parts, [found[0], first + begin, last + begin, *found[1:]], strict=True):
+            all_parts.append(new)
         begin = end
-    return np.concatenate(found), np.searchsorted(np.concatenate(starts), at)
+    kinds = [np.uint64, np.int64, np.int64] + [np.uint64] * len(prefixes)
+    hashes, first, last, *starts = (np.concatenate([np.zeros(0, k), *p]) for k, p in zip(kinds, parts, strict=True))
+    return Words(hashes, np.searchsorted(first, at), first, last, dict(zip(prefixes, starts, strict=True)))
+
+
+def hash_words(texts: pa.Array, fold: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of every word of every text, and the n + 1 bounds of the texts in them."""
+    words = find_words(texts, fold)
+    return words.hashes, words.bounds
 
 
 def hash_runs(hashes: np.ndarray, n: int) -> np.ndarray:
