@@ -22,6 +22,8 @@ RUN_WORDS = 5
 SIMILAR_FROM = 0.8
 # A pair at the limit shares a band of 4 with probability 0.41, so one of 20 in 0.99997 of cases.
 BANDS, BAND_ROWS = 20, 4
+# Buckets in which all texts that neighbours didn't link are compared.
+SMALL_BUCKET = 8
 
 
 def weighted_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -140,28 +142,35 @@ def components(edges: DataFrame) -> DataFrame:
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Every ``doc_id`` with the least doc_id of its group (``group_id``) and the group's size.
 
-    Texts are in one group if a chain of similar pairs links them. In a bucket of candidates each
-    text is first compared with the first one and its neighbour only, which joins groups of many
-    near copies without comparing all of them; texts of a bucket that are still apart are then all
-    compared. Null texts, and texts without words unless they are equal, stay alone.
+    Texts are in one group if a chain of similar pairs links them. A bucket of candidates is put in
+    order by the bands that follow, which brings its most similar texts next to each other, and each
+    is compared with the two before it. That joins many near copies without comparing all of them.
+    In small buckets, texts that are still apart are then all compared; in large ones of texts that
+    share much but too little, a pair that no order brings together can stay unseen.
+
+    Null texts, and texts without words unless they are equal, stay alone.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     signed = with_bands(docs).checkpoint()
     unique = signed.where("content is not null").groupBy("content").agg(F.first("bands").alias("bands"))
-    members = unique.select("content", F.posexplode("bands").alias("band", "key"))
+    turned = F.transform("bands", lambda _, i: F.concat(F.slice("bands", i + 1, BANDS), F.slice("bands", 1, i)))
+    members = unique.select("content", F.posexplode(turned).alias("band", "further")).withColumn("key", F.get("further", 0)) \
+        .withColumn("further", F.slice("further", 2, 4))
     shared = members.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
-    buckets = members.join(shared, ["band", "key"]).select("band", "key", "content").checkpoint()
+    buckets = members.join(shared, ["band", "key"]).select("band", "key", "further", "content").checkpoint()
     wanted = buckets.select("content").distinct()
     texts = docs.select(F.unhex(F.md5("text")).alias("content"), "text").join(wanted, "content").dropDuplicates(["content"]).checkpoint()
 
-    inside = Window.partitionBy("band", "key").orderBy("content")
-    beside = buckets.select(F.col("content").alias("b"), F.first("content").over(inside).alias("x"), F.lag("content").over(inside).alias("y"))
-    near = beside.select("b", F.explode(F.array("x", "y")).alias("a")).where("a < b").select("a", "b").distinct().checkpoint()
+    inside = Window.partitionBy("band", "key").orderBy("further", "content")
+    beside = buckets.select("content", *[F.lag("content", n).over(inside).alias(f"near_{n}") for n in (1, 2)])
+    near = beside.select("content", F.explode(F.array("near_1", "near_2")).alias("other")).where("other is not null").select(
+        F.least("content", "other").alias("a"), F.greatest("content", "other").alias("b")).distinct().checkpoint()
     linked = similar_pairs(near, texts).checkpoint()
     roots = components(linked)
 
     placed = buckets.join(roots, "content", "left").withColumn("root", F.coalesce("root", "content"))
-    mixed_keys = placed.groupBy("band", "key").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y").select("band", "key")
+    mixed_keys = placed.groupBy("band", "key").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("n")) \
+        .where(f"x <> y and n <= {SMALL_BUCKET}").select("band", "key")
     apart = placed.join(mixed_keys, ["band", "key"])
     left, right = (apart.select("band", "key", F.col("content").alias(c), F.col("root").alias(f"root_{c}")) for c in "ab")
     rest = left.join(right, ["band", "key"]).where("a < b and root_a <> root_b").select("a", "b").distinct()
