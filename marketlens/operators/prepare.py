@@ -16,22 +16,6 @@ from marketlens.schema import (
 PASSENGER_EVIDENCE_MEASURES = ["PASSAGEIROS_PAGOS", "PASSAGEIROS_GRATIS", "ASSENTOS", "ASK", "RPK"]
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input read in fewer partitions than the cluster has cores.
-
-    A small extract stored in one or two Parquet row groups is scanned by one or two
-    tasks; the typing work is CPU-bound, so such input is redistributed round-robin.
-    Inputs that already arrive in enough partitions (any large extract) are left as
-    they are, so no shuffle is added at scale.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def prepare_traffic(raw: DataFrame) -> DataFrame:
     """Type, key and flag every record; nothing is dropped or merged.
 
@@ -39,7 +23,7 @@ def prepare_traffic(raw: DataFrame) -> DataFrame:
     hours use the published decimal comma, and the month, company and directional route
     keys are built null-propagating. The four flags are never null.
     """
-    cleaned = spread_small_input(raw).select(
+    cleaned = raw.select(
         F.col(RECORD_NUMBER).cast("bigint").alias(RECORD_NUMBER),
         *[clean_text(c).alias(c) for c in TEXT_COLUMNS + INTEGER_COLUMNS + DECIMAL_COMMA_COLUMNS],
     )

@@ -40,6 +40,17 @@ def aggregate_routes(prepared: DataFrame) -> DataFrame:
     ).select(*AGGREGATED_COLUMNS)
 
 
+def regroup_routes(aggregated: DataFrame) -> DataFrame:
+    """Merge rows that share a grain key, as if their records had been grouped together."""
+    kinds = dict(aggregated.dtypes)
+    counts = ["QTD_REGISTROS_FONTE", "QTD_REGISTROS_COMBUSTIVEL_NEGATIVO"]
+    return aggregated.groupBy(*DIMENSIONS).agg(
+        *[F.sum(m).cast(kinds[m]).alias(m) for m in [*SUMMED_MEASURES, *counts]],
+        *[any_true(f).alias(f) for f in PREPARED_FLAGS],
+        F.min("COMBUSTIVEL_NEGATIVO_MIN").alias("COMBUSTIVEL_NEGATIVO_MIN"),
+    ).select(*AGGREGATED_COLUMNS)
+
+
 def nearest_rank_position(q: Fraction, n: int) -> int:
     """0-based position round-half-up(q · (n − 1)) in exact arithmetic."""
     scaled = q * (n - 1) + Fraction(1, 2)

@@ -17,9 +17,10 @@ from marketlens.operators import ingest_checks as chk
 from marketlens.operators import universe as uni
 from marketlens.operators import validation as val
 from marketlens.operators.metrics import series_calendar
-from marketlens.operators.routes import add_outlier_flag, aggregate_routes, outlier_thresholds
+from marketlens.operators.routes import add_outlier_flag, aggregate_routes, outlier_thresholds, regroup_routes
 from marketlens.plans.tables import GateError, TrafficTables
 from marketlens.schema import DIMENSIONS, PERIOD, PROCESSED_COLUMNS
+from marketlens.session import ensure_checkpoint_dir
 from marketlens.sources.delimited import csv_lines, write_csv_file
 from marketlens.sources.tables import current_version, read_current, write_version
 
@@ -40,7 +41,7 @@ def build_processed_routes(spark: SparkSession, data_dir: str, out_root: str) ->
     lost executor does not replay the raw scan), the outlier limits come from it, the
     reconciliation gate must show zero differences, the table is written once as a new
     version, side outputs are written beside it, and the extract's fingerprint must be
-    unchanged at the end.
+    unchanged before the table is published.
     """
     t = TrafficTables(spark, data_dir)
     before = _fingerprint(t.raw_all)
@@ -53,14 +54,14 @@ def build_processed_routes(spark: SparkSession, data_dir: str, out_root: str) ->
     raw_count = t.raw.count()
     if bad or records != raw_count:
         raise GateError(f"reconciliation failed: {bad}, records {records} vs {raw_count}")
+    if _fingerprint(t.raw_all) != before:
+        raise GateError("the traffic extract changed during the ingest job")
     path = write_version(processed, _root(out_root, "processed_routes"), sort_by=DIMENSIONS)
     write_version(thresholds, _root(out_root, "outlier_thresholds"))
     write_version(chk.ingest_raw_summary(t.prepared), _root(out_root, "ingest_raw_summary"))
     written = spark.read.parquet(path)
     write_version(chk.ingest_processed_summary(written), _root(out_root, "ingest_processed_summary"))
     write_version(recon, _root(out_root, "reconciliation"))
-    if _fingerprint(t.raw_all) != before:
-        raise GateError("the traffic extract changed during the ingest job")
     return written
 
 
@@ -85,24 +86,23 @@ def build_product(spark: SparkSession, data_dir: str, out_root: str,
     processed = read_current(spark, processed_root)
     before = _fingerprint(processed)
     flagged = uni.add_product_flags(uni.add_universe_flags(processed))
-    product = uni.select_product(flagged)
+    ensure_checkpoint_dir(spark)
+    product = uni.select_product(flagged).checkpoint()
     _fail_if_rows(uni.grain_duplicates(product).where(F.col("DUPLICADOS") != 0), "repeated grain keys")
     _fail_if_rows(val.expect_stats(product, expected), "product statistics differ from expected")
-    path = write_version(product.orderBy(*DIMENSIONS), _root(out_root, "product"))
-    written = spark.read.parquet(path)
     t = TrafficTables(spark, data_dir)
     t.check_registries()
-    dimension = dim_ops.build_airport_dimension(written, t.registry_national, t.registry_open)
-    dim_path = write_version(dimension, _root(out_root, "airport_dimension"))
-    dim_written = spark.read.parquet(dim_path)
-    _fail_if_rows(dim_ops.dim_completeness(dim_written, written), "airport dimension incomplete")
-    _fail_if_rows(dim_ops.expect_mapping(dim_written, t.watch_routes), "reference IATA mapping")
-    write_version(dim_ops.dim_stats(dim_written), _root(out_root, "dim_stats"))
-    write_version(uni.flag_matrix(flagged), _root(out_root, "flag_matrix"))
-    write_version(uni.product_summary(written), _root(out_root, "product_summary"))
+    dimension = dim_ops.build_airport_dimension(product, t.registry_national, t.registry_open).checkpoint()
+    _fail_if_rows(dim_ops.dim_completeness(dimension, product), "airport dimension incomplete")
+    _fail_if_rows(dim_ops.expect_mapping(dimension, t.watch_routes), "reference IATA mapping")
     if _fingerprint(processed) != before:
         raise GateError("the processed table changed during the product build")
-    return written
+    # Readers see new versions only from here on, when every gate has passed.
+    write_version(dimension, _root(out_root, "airport_dimension"))
+    write_version(dim_ops.dim_stats(dimension), _root(out_root, "dim_stats"))
+    write_version(uni.flag_matrix(flagged), _root(out_root, "flag_matrix"))
+    write_version(uni.product_summary(product), _root(out_root, "product_summary"))
+    return spark.read.parquet(write_version(product.orderBy(*DIMENSIONS), _root(out_root, "product")))
 
 
 def export_markets_csv(filtered: DataFrame, path: str | None = None, order: str = "Mais passageiros") -> DataFrame:
@@ -188,12 +188,14 @@ def write_window_catalogues(catalogues: DataFrame, root: str) -> str:
 def incremental_month_load(processed: DataFrame, new_prepared: DataFrame) -> DataFrame:
     """Merge a newly published extract into the processed table.
 
-    Months present in the new extract replace the stored months (anti join on the month,
-    a small distinct list broadcast); other months are kept; the outlier flag is
-    recomputed over the merged grain because its limits depend on the whole table.
+    Months present in the new extract replace the stored months; other months are kept.
+    Records without a readable month restate nothing: stored ones stay, and new ones are
+    added to them. The outlier flag is recomputed over the merged grain because its limits
+    depend on the whole table.
     """
-    restated = new_prepared.select(PERIOD).distinct()
-    kept = processed.drop("FLAG_POSSIVEL_OUTLIER").join(
-        F.broadcast(restated), processed[PERIOD].eqNullSafe(restated[PERIOD]), "left_anti")
-    merged = kept.unionByName(aggregate_routes(new_prepared))
+    new = aggregate_routes(new_prepared)
+    restated = new_prepared.where(F.col(PERIOD).isNotNull()).select(PERIOD).distinct()
+    kept = processed.select(*new.columns).join(restated, PERIOD, "left_anti").select(*new.columns)
+    both = kept.unionByName(new)
+    merged = both.where(F.col(PERIOD).isNotNull()).unionByName(regroup_routes(both.where(F.col(PERIOD).isNull())))
     return add_outlier_flag(merged, outlier_thresholds(merged))

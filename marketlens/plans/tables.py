@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +11,7 @@ from marketlens.operators import dimension as dim_ops
 from marketlens.operators.prepare import prepare_traffic
 from marketlens.operators.routes import add_outlier_flag, aggregate_routes, outlier_thresholds
 from marketlens.operators.universe import add_product_flags, add_universe_flags, select_product
+from marketlens.session import ensure_checkpoint_dir
 from marketlens.sources.registries import (
     registry_key_duplicates, registry_national_clean, registry_open_clean,
 )
@@ -25,9 +25,9 @@ class GateError(RuntimeError):
 class TrafficTables:
     """Derived tables of one folder holding traffic_raw, the registries and watch_routes.
 
-    The grain table and the classified rows are persisted (memory and disk) on first
-    use, because parameter resolution and the outlier limits read them more than once;
-    lineage is kept, so a lost executor recomputes its blocks.
+    The grain table is read more than once, for the outlier limits among others, so it is
+    checkpointed on first use. The files belong to this object: another one over the same
+    folder reads the extract anew and sees what has changed since.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -62,7 +62,8 @@ class TrafficTables:
 
     @cached_property
     def aggregated(self) -> DataFrame:
-        return aggregate_routes(self.prepared).persist(StorageLevel.MEMORY_AND_DISK)
+        ensure_checkpoint_dir(self.spark)
+        return aggregate_routes(self.prepared).checkpoint()
 
     @cached_property
     def thresholds(self) -> DataFrame:
@@ -74,7 +75,7 @@ class TrafficTables:
 
     @cached_property
     def universe(self) -> DataFrame:
-        return add_universe_flags(self.processed).persist(StorageLevel.MEMORY_AND_DISK)
+        return add_universe_flags(self.processed)
 
     @cached_property
     def product_flagged(self) -> DataFrame:
