@@ -19,14 +19,8 @@ from marketlens.schema import (
 
 
 def as_month(value) -> dt.date | None:
-    """Accept a date, datetime or ISO text (first 10 characters); None stays None."""
-    if value is None:
-        return None
-    if isinstance(value, dt.datetime):
-        return value.date()
-    if isinstance(value, dt.date):
-        return value
-    return dt.date.fromisoformat(str(value)[:10])
+    """The date that a date, a time or ISO text begins with."""
+    return dt.date.fromisoformat(str(value)[:10]) if value is not None else None
 
 
 @dataclass(frozen=True)

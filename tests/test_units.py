@@ -106,96 +106,91 @@ def test_history_recovers_months_without_evidence(spark):
     assert [r.FLAG_UNIVERSO_MVP for r in rows] == [True, False]
 
 
-def market_fixture(spark, drop=None, prev_passengers=None, null_current=False):
-    """Two years (2025 factor 1, 2026 factor 2) x months 1, 2 x companies A (60) and B (40)."""
-    rows = []
-    for year, f in [(2025, 1), (2026, 2)]:
-        for month in (1, 2):
-            if drop == (year, month):
-                continue
-            for company, pax in [("A", 60), ("B", 40)]:
-                p = pax * f
-                if year == 2025 and prev_passengers is not None:
-                    p = prev_passengers
-                if year == 2026 and null_current:
-                    p = None
-                rows.append((year, month, dt.date(year, month, 1), "AAAA>BBBB", company, "AAAA", "BBBB",
-                             p, 100 * f, 1, None if p is None else p * 100, 10000 * f, False))
-    schema = ("ANO long, MES long, PERIODO date, ROTA_DIRECIONAL string, EMPRESA_ID string, "
-              "AEROPORTO_DE_ORIGEM_SIGLA string, AEROPORTO_DE_DESTINO_SIGLA string, PASSAGEIROS_PAGOS long, "
-              "ASSENTOS long, DECOLAGENS long, RPK long, ASK long, FLAG_RPK_MAIOR_ASK boolean")
-    df = spark.createDataFrame(rows, schema).withColumns(
-        {"EMPRESA_SIGLA": F.col("EMPRESA_ID"), "EMPRESA_NOME": F.concat(F.lit("EMPRESA "), F.col("EMPRESA_ID"))})
-    for f in ["FLAG_PASSAGEIROS_MAIOR_ASSENTOS", "FLAG_ASK_ZERO_RPK_POSITIVO",
-              "FLAG_DECOLAGENS_ZERO_PASSAGEIROS_POSITIVOS", "FLAG_ASSENTOS_ZERO_PASSAGEIROS_POSITIVOS"]:
-        df = df.withColumn(f, F.lit(False))
-    return df
-
-
-def test_catalogue_growth_and_concentration(spark):
-    r = disc.market_catalogue(market_fixture(spark), 2026, 2).collect()[0]
-    assert r.PASSAGEIROS_PAGOS == 400 and r.CRESCIMENTO_PCT == pytest.approx(100.0)
-    assert r.LOAD_FACTOR_PCT == pytest.approx(50.0) and r.HHI == pytest.approx(5200.0)
-    assert r.COMPANHIAS_COM_PASSAGEIROS == 2 and r.COMPARABILIDADE == "Comparável"
-
-
-@pytest.mark.parametrize("kwargs,label", [
-    ({"drop": (2025, 2)}, "Meses sem registro"),
-    ({"prev_passengers": 0}, "Base anterior zerada"),
-    ({"null_current": True}, "Passageiros ausentes"),
-])
-def test_catalogue_comparability(spark, kwargs, label):
-    r = disc.market_catalogue(market_fixture(spark, **kwargs), 2026, 2).collect()[0]
-    assert r.COMPARABILIDADE == label and r.CRESCIMENTO_PCT is None
-
-
-def test_catalogue_without_previous_year_and_bad_month(spark):
-    only_current = market_fixture(spark).where("ANO = 2026")
-    assert disc.market_catalogue(only_current, 2026, 2).collect()[0].COMPARABILIDADE == "Sem base anterior"
-    with pytest.raises(ValueError):
-        disc.market_catalogue(market_fixture(spark), 2026, 12)
+# Year, month, company, passengers and seats on a made-up route with uneven months.
+ROUTE_RECORDS = [
+    (2030, 1, "X", 60, 100), (2030, 2, "Y", 40, 50), (2030, 3, "Y", 5, 50),
+    (2031, 1, "X", 90, 120), (2031, 1, "Y", 30, 40), (2031, 2, "X", 20, 40), (2031, 2, "Y", 10, 20),
+]
+
+
+def route_product(spark, records=ROUTE_RECORDS):
+    rows = spark.createDataFrame(records, "ANO long, MES long, EMPRESA_ID string, PASSAGEIROS_PAGOS long, ASSENTOS long")
+    flags = ["FLAG_RPK_MAIOR_ASK", "FLAG_PASSAGEIROS_MAIOR_ASSENTOS", "FLAG_ASK_ZERO_RPK_POSITIVO",
+             "FLAG_DECOLAGENS_ZERO_PASSAGEIROS_POSITIVOS", "FLAG_ASSENTOS_ZERO_PASSAGEIROS_POSITIVOS"]
+    return rows.withColumns({
+        "PERIODO": F.make_date("ANO", "MES", F.lit(1)), "ROTA_DIRECIONAL": F.lit("QQNA>QQSB"),
+        "AEROPORTO_DE_ORIGEM_SIGLA": F.lit("QQNA"), "AEROPORTO_DE_DESTINO_SIGLA": F.lit("QQSB"),
+        "EMPRESA_SIGLA": F.col("EMPRESA_ID"), "EMPRESA_NOME": F.col("EMPRESA_ID"), "DECOLAGENS": F.lit(2).cast("long"),
+        "RPK": F.col("PASSAGEIROS_PAGOS") * 300, "ASK": F.col("ASSENTOS") * 300, **{f: F.lit(False) for f in flags}})
+
+
+def test_catalogue_compares_the_same_months(spark):
+    r = disc.market_catalogue(route_product(spark), 2031, 2).first()
+    assert (r.PASSAGEIROS_PAGOS, r.PASSAGEIROS_ANTERIOR, r.COMPANHIAS_COM_PASSAGEIROS) == (150, 100, 2)
+    assert r.CRESCIMENTO_PCT == pytest.approx(50) and r.LOAD_FACTOR_PCT == pytest.approx(100 * 150 / 220)
+    assert r.HHI == pytest.approx((110**2 + 40**2) / 1.5**2)
+
+
+def test_catalogue_says_why_growth_is_missing(spark):
+    def label(keep):
+        r = disc.market_catalogue(route_product(spark, [k for k in map(keep, ROUTE_RECORDS) if k]), 2031, 2).first()
+        return r.COMPARABILIDADE, r.CRESCIMENTO_PCT
+
+    assert label(lambda r: r if r[:2] != (2030, 2) else None) == ("Meses sem registro", None)
+    assert label(lambda r: r if r[0] == 2031 else (*r[:3], 0, r[4])) == ("Base anterior zerada", None)
+    assert label(lambda r: r if r[0] == 2030 else (*r[:3], None, r[4])) == ("Passageiros ausentes", None)
+    assert label(lambda r: r if r[0] == 2031 else None) == ("Sem base anterior", None)
+
+
+def test_filter_markets_by_each_rule(spark):
+    rows = spark.createDataFrame([("a", None, "QA", "QB", None, "Comparável"), ("b", 10, "QA", "QC", 1, "Sem base anterior"), ("c", 30, "QD", "QC", 3, "Comparável")],
+                                 "ROTA_DIRECIONAL string, PASSAGEIROS_PAGOS long, UF_ORIGEM string, UF_DESTINO string, COMPANHIAS_COM_PASSAGEIROS long, COMPARABILIDADE string")
+    cases = [({}, "cba"), ({"min_passengers": 10}, "cb"), ({"origin_uf": "QA"}, "ba"), ({"destination_uf": "QC"}, "cb"),
+             ({"max_companies": 2}, "b"), ({"comparable_only": True}, "ca"), ({"origin_uf": ""}, "cba")]
+    for rules, kept in cases:
+        assert "".join(r.ROTA_DIRECIONAL for r in disc.filter_markets(rows, **rules).collect()) == kept
 
 
 def test_catalogue_of_all_windows_equals_each_window(spark):
-    product = market_fixture(spark, drop=(2025, 2))
+    product = route_product(spark)
     every = disc.catalogue_all_windows(product)
-    for y, m in [(2025, 1), (2026, 1), (2026, 2)]:
+    for y, m in [(2030, 1), (2030, 3), (2031, 1), (2031, 2)]:
         one = disc.market_catalogue(product, y, m)
         got = every.where((F.col("ANO_JANELA") == y) & (F.col("MES_FINAL") == m)).drop("ANO_JANELA", "MES_FINAL")
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, one.collect()))
-    assert every.where("ANO_JANELA = 2025 AND MES_FINAL = 2").count() == 0
+    assert every.where("ANO_JANELA = 2031 AND MES_FINAL = 3").count() == 0
 
 
 def test_shares_hhi_and_company_filter(spark):
-    product = market_fixture(spark)
+    product = route_product(spark).where("ANO = 2031")
     shares = {r.EMPRESA_ID: r.MARKET_SHARE_PCT for r in met.market_share(product).collect()}
-    assert shares == {"A": pytest.approx(60.0), "B": pytest.approx(40.0)}
-    assert met.market_hhi(product).first().HHI == pytest.approx(5200.0)
+    assert shares == {"X": pytest.approx(1100 / 15), "Y": pytest.approx(400 / 15)}
+    assert met.market_hhi(product).first().HHI == pytest.approx((110**2 + 40**2) / 1.5**2)
     three = spark.createDataFrame([("A", 50), ("B", 30), ("C", 20)], "EMPRESA_ID string, PASSAGEIROS_PAGOS long") \
         .withColumns({"EMPRESA_SIGLA": F.col("EMPRESA_ID"), "EMPRESA_NOME": F.col("EMPRESA_ID")})
     assert met.market_hhi(three).first().HHI == pytest.approx(3800.0)
     nulls = three.withColumn("PASSAGEIROS_PAGOS", F.lit(None).cast("long"))
     assert met.market_hhi(nulls).first().HHI is None
-    null_slice = market_fixture(spark, null_current=True).where("ANO = 2026")
+    null_slice = route_product(spark, [(2031, 1, "X", None, 10)])
     assert met.basic_metrics(null_slice).first().PASSAGEIROS_PAGOS is None
     assert met.basic_metrics(null_slice).first().LOAD_FACTOR_PCT is None
 
 
 def test_series_calendar_keeps_gaps(spark):
-    product = market_fixture(spark, drop=(2026, 1))
-    rows = met.series_calendar(product, "AAAA", "BBBB", "2025-12-01", "2026-02-01").collect()
-    assert [r.PERIODO for r in rows] == [dt.date(2025, 12, 1), dt.date(2026, 1, 1), dt.date(2026, 2, 1)]
+    product = route_product(spark, [r for r in ROUTE_RECORDS if r[:2] != (2031, 1)])
+    rows = met.series_calendar(product, "QQNA", "QQSB", "2030-12-01", "2031-02-01").collect()
+    assert [r.PERIODO for r in rows] == [dt.date(2030, 12, 1), dt.date(2031, 1, 1), dt.date(2031, 2, 1)]
     assert rows[0].PASSAGEIROS_PAGOS is None and rows[1].PASSAGEIROS_PAGOS is None
-    assert rows[2].PASSAGEIROS_PAGOS == 200
-    assert met.series_calendar(product, "XXXX", "BBBB", "2025-12-01", "2026-02-01").count() == 0
+    assert rows[2].PASSAGEIROS_PAGOS == 30
+    assert met.series_calendar(product, "QQXX", "QQSB", "2030-12-01", "2031-02-01").count() == 0
 
 
 def test_route_report_growth_hidden_for_short_selection(spark):
-    product = market_fixture(spark)
-    shown = met.route_report_comparison(product, "AAAA", "BBBB", "2026-01-01", "2026-02-01").first()
-    assert shown.CRESCIMENTO_PCT == pytest.approx(100.0)
-    hidden = met.route_report_comparison(product, "AAAA", "BBBB", "2026-02-01", "2026-02-01").first()
-    assert hidden.CRESCIMENTO_PCT is None and hidden.VALOR_ATUAL == 400
+    product = route_product(spark)
+    shown = met.route_report_comparison(product, "QQNA", "QQSB", "2031-01-01", "2031-02-01").first()
+    assert shown.CRESCIMENTO_PCT == pytest.approx(50)
+    hidden = met.route_report_comparison(product, "QQNA", "QQSB", "2031-02-01", "2031-02-01").first()
+    assert hidden.CRESCIMENTO_PCT is None and hidden.VALOR_ATUAL == 150
 
 
 def test_formatting(spark):
