@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +14,13 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 4 == 2
 
 
-def training_texts(docs: DataFrame, labels: DataFrame, label: str, most: int = TRAINING_ROWS) -> tuple[pa.Array, pa.Array]:
-    """Texts and labels of at most ``most`` labelled documents, chosen by a hash of their ids.
+def training_rows(docs: DataFrame, labels: DataFrame, label: str, most: int = TRAINING_ROWS) -> DataFrame:
+    """``doc_id``, ``text`` and ``label`` of at most ``most`` documents, chosen by a hash of their ids.
 
-    Rows without a label, or of the held-out part, are left out. This is the only data that
-    comes to the driver; its size is bounded by ``most``.
+    Rows without a label, or of the held-out part, are left out; of rows that share a doc_id one stays.
     """
-    known = labels.where(F.col(label).isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", F.col(label).alias("label"))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    rows = docs.select("doc_id", "text").join(chosen, "doc_id").orderBy(F.xxhash64("doc_id"), "label", "text").select("text", "label").toArrow()
-    return rows.column("text").combine_chunks(), rows.column("label").combine_chunks()
+    known = labels.where(F.col(label).isNotNull() & ~held_out(F.col("doc_id"))).select(
+        F.col("doc_id").cast("bigint"), F.col(label).cast("double").alias("label"))
+    chosen = known.groupBy("doc_id").agg(F.min("label").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    rows = docs.select(F.col("doc_id").cast("bigint"), "text").join(chosen, "doc_id")
+    return rows.groupBy("doc_id").agg(F.min("text").alias("text"), F.first("label").alias("label"))

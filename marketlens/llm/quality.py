@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from marketlens.llm.labelled import TRAINING_ROWS, held_out, training_texts
+from marketlens.llm.labelled import TRAINING_ROWS, held_out, training_rows
 from marketlens.llm.words import BETWEEN_SPACES, find_words, slices, text_bytes
 
 PASSAGE_WORDS = 64
 GOOD_FROM = 0.7
 HIDDEN = 12
+# Numbers that describe a passage.
+FEATURES = 10
 
 
 def byte_set(characters: bytes) -> np.ndarray:
@@ -114,13 +116,22 @@ class AttentionModel:
 def fit_quality(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> AttentionModel:
     """Learn from the ``quality`` labels of at most ``most`` documents that aren't held out.
 
+    Spark describes their passages; only those numbers, not the texts, come to the driver.
     Without any labels the model scores every text 0.5.
     """
-    texts, y = training_texts(docs, labels, "quality", most)
-    x, bounds = passages(texts)
-    model = AttentionModel(x.shape[1])
-    if len(y):
-        model.fit(x, bounds, np.asarray(y, np.float64))
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (p for b in batches for p in slices(b, "text")):
+            x, bounds = passages(part.column("text"))
+            features = pa.ListArray.from_arrays(pa.array((bounds * FEATURES).astype(np.int32)), pa.array(x.reshape(-1)))
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("label"), features], names=["doc_id", "label", "features"])
+
+    rows = training_rows(docs, labels, "quality", most).mapInArrow(describe, "doc_id bigint, label double, features array<double>")
+    found = rows.toArrow().sort_by("doc_id").combine_chunks()
+    model = AttentionModel(FEATURES)
+    if len(found):
+        features = found.column("features").combine_chunks()
+        bounds = np.concatenate([[0], np.cumsum(np.asarray(features.value_lengths()) // FEATURES)])
+        model.fit(np.asarray(features.flatten()).reshape(-1, FEATURES), bounds, np.asarray(found.column("label")))
     else:
         model.weights["out"][:] = 0
     return model

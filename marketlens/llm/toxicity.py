@@ -16,14 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from marketlens.llm.labelled import TRAINING_ROWS, held_out, training_texts
+from marketlens.llm.labelled import TRAINING_ROWS, held_out, training_rows
 from marketlens.llm.words import LETTERS_AND_DIGITS, find_words, hash_words, slices
 
 TOXIC_FROM = 0.3
 # Insults that are always looked for; further words and stems are taken from labelled texts.
 INSULTS = ["clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless"]
 STEM_BYTES = (5, 6, 7, 8)
-MOST_TERMS = 2000
+MOST_TERMS = 200
 
 
 def occurrences(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -49,25 +49,54 @@ def count_terms(texts: pa.Array, terms: np.ndarray) -> np.ndarray:
     return counts
 
 
-def telling_terms(texts: pa.Array, toxic: np.ndarray, most: int = MOST_TERMS) -> np.ndarray:
-    """The insults, and words and stems that occur mainly in texts labelled toxic."""
-    found = [hash_words(pa.array(INSULTS), LETTERS_AND_DIGITS)[0]]
-    for of, hashes in occurrences(texts):
-        order = np.lexsort((of, hashes))
-        of, hashes = of[order], hashes[order]
-        once = np.concatenate([[True], (of[1:] != of[:-1]) | (hashes[1:] != hashes[:-1])])[: len(of)]
-        terms, at, texts_with = np.unique(hashes[once], return_index=True, return_counts=True)
-        toxic_with = np.add.reduceat(toxic[of[once]], at) if len(at) else np.zeros(0)
-        trust = toxic_with / (texts_with + 0.5)
-        good = np.flatnonzero((toxic_with >= 3) & (trust >= 0.85))
-        found.append(terms[good[np.argsort(-trust[good] * np.log1p(toxic_with[good]), kind="stable")][:most]])
-    return np.unique(np.concatenate(found))
+def telling_terms(rows: DataFrame, most: int = MOST_TERMS) -> np.ndarray:
+    """The insults, and at most ``most`` words and stems that occur mainly in texts labelled toxic.
+
+    ``rows`` have a ``text`` and a ``label``.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (p for b in batches for p in slices(b, "text")):
+            toxic = np.asarray(part.column("label"))
+            for of, hashes in occurrences(part.column("text")):
+                order = np.lexsort((of, hashes))
+                of, hashes = of[order], hashes[order]
+                once = np.concatenate([[True], (of[1:] != of[:-1]) | (hashes[1:] != hashes[:-1])])[: len(of)]
+                terms, at, texts = np.unique(hashes[once], return_index=True, return_counts=True)
+                toxic_texts = np.add.reduceat(toxic[of[once]], at) if len(at) else np.zeros(0)
+                yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(texts), pa.array(toxic_texts)], names=["term", "texts", "toxic"])
+
+    counts = rows.mapInArrow(run, "term bigint, texts bigint, toxic double").groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+    good = counts.withColumn("trust", F.expr("toxic / (texts + 0.5)")).where("toxic >= 3 and trust >= 0.85")
+    found = good.orderBy(F.desc(F.col("trust") * F.log1p("toxic")), "term").limit(most).select("term").toArrow().column("term")
+    return np.unique(np.concatenate([fixed_terms(), np.asarray(found, np.int64).view(np.uint64)]))
+
+
+def fixed_terms() -> np.ndarray:
+    return np.sort(hash_words(pa.array(INSULTS), LETTERS_AND_DIGITS)[0])
+
+
+def training_counts(rows: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How often each term occurs in each labelled text, and the labels; no text leaves its task."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (p for b in batches for p in slices(b, "text")):
+            counts = count_terms(part.column("text"), terms)
+            of, place = np.nonzero(counts)
+            at = pa.array(np.searchsorted(of, np.arange(part.num_rows + 1)).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("label"), pa.ListArray.from_arrays(at, pa.array(place)),
+                                              pa.ListArray.from_arrays(at, pa.array(counts[of, place]))], names=["doc_id", "label", "places", "counts"])
+
+    found = rows.mapInArrow(run, "doc_id bigint, label double, places array<bigint>, counts array<double>").toArrow().sort_by("doc_id").combine_chunks()
+    out = np.zeros((len(found), len(terms)), np.float32)
+    if len(found):
+        places, counts = (found.column(c).combine_chunks() for c in ("places", "counts"))
+        out[np.repeat(np.arange(len(found)), np.asarray(places.value_lengths())), np.asarray(places.flatten())] = np.asarray(counts.flatten())
+    return out, np.asarray(found.column("label"), np.float64)
 
 
 def votes(counts: np.ndarray) -> np.ndarray:
     """Each term votes if it occurs; two patterns vote if several terms or many words do."""
     kinds, total = (counts > 0).sum(axis=1), counts.sum(axis=1)
-    return np.column_stack([counts > 0, kinds >= 2, kinds >= 4, total >= 4, total >= 8]).astype(np.float64)
+    return np.column_stack([counts > 0, kinds >= 2, kinds >= 4, total >= 4, total >= 8]).astype(np.float32)
 
 
 class LabelModel:
@@ -96,13 +125,13 @@ class LabelModel:
 class ToxicityModel:
     """A linear classifier over how often the terms occur."""
 
-    def __init__(self, texts: pa.Array, labels: np.ndarray) -> None:
-        self.terms = telling_terms(texts, labels) if len(labels) else np.sort(hash_words(pa.array(INSULTS), LETTERS_AND_DIGITS)[0])
+    def __init__(self, terms: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> None:
+        """From the counts of ``terms`` (sorted) in labelled texts; without any, all terms weigh the same."""
+        self.terms = terms
         if not len(labels):
-            self.weights = np.concatenate([[-3.0], np.full(len(self.terms) + 2, 2.0)])
+            self.weights = np.concatenate([[-3.0], np.full(len(terms) + 2, 2.0)])
             return
-        counts = count_terms(texts, self.terms)
-        v = np.column_stack([votes(counts), labels])  # who labelled the texts is a voter too
+        v = np.column_stack([votes(counts), labels.astype(np.float32)])  # who labelled the texts is a voter too
         target = LabelModel(v, labels).posterior(v)
         x = self.features(counts)
         self.weights = np.zeros(x.shape[1])
@@ -126,8 +155,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS)
 
     Without any labels only the fixed insults count.
     """
-    texts, y = training_texts(docs, labels, "toxic", most)
-    return ToxicityModel(texts, np.asarray(y, np.float64))
+    rows = training_rows(docs, labels, "toxic", most)
+    terms = telling_terms(rows)
+    return ToxicityModel(terms, *training_counts(rows, terms))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
