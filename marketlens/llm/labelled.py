@@ -18,9 +18,10 @@ def training_rows(docs: DataFrame, labels: DataFrame, label: str, most: int = TR
     """``doc_id``, ``text`` and ``label`` of at most ``most`` documents, chosen by a hash of their ids.
 
     Rows without a label, or of the held-out part, are left out; of rows that share a doc_id one stays.
+    The chosen ids are few enough to be broadcast, so the other texts are not shuffled.
     """
     known = labels.where(F.col(label).isNotNull() & ~held_out(F.col("doc_id"))).select(
         F.col("doc_id").cast("bigint"), F.col(label).cast("double").alias("label"))
     chosen = known.groupBy("doc_id").agg(F.min("label").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    rows = docs.select(F.col("doc_id").cast("bigint"), "text").join(chosen, "doc_id")
+    rows = docs.select(F.col("doc_id").cast("bigint"), "text").join(F.broadcast(chosen), "doc_id")
     return rows.groupBy("doc_id").agg(F.min("text").alias("text"), F.first("label").alias("label"))
