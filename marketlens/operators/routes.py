@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import any_true, count_true
@@ -17,6 +17,8 @@ from marketlens.schema import (
 QUANTILES = {"Q1": Fraction(1, 4), "Q3": Fraction(3, 4), "P99": Fraction(99, 100),
              "P999": Fraction(999, 1000)}
 IQR_FACTOR = 3
+# Number of a value's range: ranges grow with the values, each about 0.4 % wide.
+VALUE_RANGE = "CAST(SIGNUM(x) * FLOOR(LN(1 + ABS(x)) * 256) AS INT)"
 # percentile_approx accuracy: rank error at most n / accuracy (0.01 % of n).
 APPROX_ACCURACY = 10_000
 
@@ -51,10 +53,8 @@ def regroup_routes(aggregated: DataFrame) -> DataFrame:
     ).select(*AGGREGATED_COLUMNS)
 
 
-def nearest_rank_position(q: Fraction, n: int) -> int:
-    """0-based position round-half-up(q · (n − 1)) in exact arithmetic."""
-    scaled = q * (n - 1) + Fraction(1, 2)
-    return scaled.numerator // scaled.denominator
+def iqr_limit() -> Column:
+    return F.col("Q3") + F.lit(float(IQR_FACTOR)) * (F.col("Q3") - F.col("Q1"))
 
 
 def _unpivot_thresholds(one_row: DataFrame, measures: list[str]) -> DataFrame:
@@ -63,44 +63,41 @@ def _unpivot_thresholds(one_row: DataFrame, measures: list[str]) -> DataFrame:
     parts = ", ".join(
         f"'{m}', " + ", ".join(f"CAST(`{m}__{s}` AS DOUBLE)" for s in stats) for m in measures)
     out = one_row.selectExpr(f"stack({len(measures)}, {parts}) AS (METRICA, {', '.join(stats)})")
-    return out.withColumn(
-        "LIMITE_IQR_3X", F.col("Q3") + F.lit(float(IQR_FACTOR)) * (F.col("Q3") - F.col("Q1"))
-    ).select(*THRESHOLD_COLUMNS)
+    return out.withColumn("LIMITE_IQR_3X", iqr_limit()).select(*THRESHOLD_COLUMNS)
 
 
 def outlier_thresholds(aggregated: DataFrame, measures: list[str] = MAIN_MEASURES) -> DataFrame:
     """Exact nearest-rank quartiles, high percentiles, maximum and Q3 + 3·IQR per measure.
 
-    A first, one-row aggregate gives the non-null count n of each measure (a scalar per
-    measure reaches the driver). The positions then become literal fractions
-    (k + ½)/n of ``percentile_disc`` so the value at 0-based position k is returned
-    exactly; one exact value map per measure is merged by Spark's partial aggregation.
-    For tables whose measures have too many distinct values for that, use
-    :func:`approx_outlier_thresholds`.
+    The q-quantile is the value at 0-based position q · (n - 1), halves rounded up, of the n
+    non-null values. A histogram over narrow value ranges tells which ranges hold the wanted
+    positions; only the values of those ranges, with their counts, are then put in order.
+    A measure without values has nulls.
     """
-    counts = aggregated.agg(*[F.count(m).alias(m) for m in measures]).first()
-    exprs = []
-    for m in measures:
-        n = int(counts[m])
-        if n == 0:
-            exprs += [F.lit(None).cast("double").alias(f"{m}__{s}") for s in QUANTILES]
-        else:
-            fractions = [
-                (nearest_rank_position(q, n) + 0.5) / n for q in QUANTILES.values()
-            ]
-            arr = F.expr(
-                f"percentile_disc(array({', '.join(repr(p) for p in fractions)})) "
-                f"WITHIN GROUP (ORDER BY `{m}`)")
-            exprs.append(arr.alias(f"{m}__arr"))
-        exprs.append(F.max(m).alias(f"{m}__MAX"))
-    one_row = aggregated.agg(*exprs)
-    picks = {}
-    for m in measures:
-        if f"{m}__arr" in one_row.columns:
-            for i, s in enumerate(QUANTILES):
-                picks[f"{m}__{s}"] = F.col(f"{m}__arr")[i]
-    one_row = one_row.withColumns(picks) if picks else one_row
-    return _unpivot_thresholds(one_row, measures)
+    pairs = ", ".join(f"'{m}', CAST(`{m}` AS DOUBLE)" for m in measures)
+    values = aggregated.selectExpr(f"stack({len(measures)}, {pairs}) AS (METRICA, x)") \
+        .where("x IS NOT NULL").withColumn("x_range", F.expr(VALUE_RANGE))
+    ranges = values.groupBy("METRICA", "x_range").agg(F.count("*").alias("n"), F.max("x").alias("x"))
+    measure = Window.partitionBy("METRICA")
+    positions = F.array(*[
+        F.struct(F.lit(s).alias("stat"), F.expr(
+            f"(2 * {q.numerator} * (total - 1) + {q.denominator}) DIV {2 * q.denominator}").alias("k"))
+        for s, q in QUANTILES.items()])
+    wanted = ranges.select(
+        "METRICA", "x_range", "n", F.sum("n").over(measure.orderBy("x_range")).alias("until"),
+        F.sum("n").over(measure).alias("total"), F.max("x").over(measure).alias("MAX"),
+    ).select("*", F.inline(positions)).where("k >= until - n AND k < until") \
+        .select("METRICA", "x_range", "MAX", "stat", F.expr("k - (until - n)").alias("k"))
+
+    # At most one range per measure and quantile.
+    held = values.join(F.broadcast(wanted.select("METRICA", "x_range")), ["METRICA", "x_range"], "left_semi") \
+        .groupBy("METRICA", "x_range", "x").agg(F.count("*").alias("n")) \
+        .withColumn("until", F.sum("n").over(Window.partitionBy("METRICA", "x_range").orderBy("x")))
+    found = held.join(F.broadcast(wanted), ["METRICA", "x_range"]).where("k >= until - n AND k < until") \
+        .groupBy("METRICA").agg(*[F.max(F.when(F.col("stat") == s, F.col("x"))).alias(s) for s in QUANTILES],
+                                F.max("MAX").alias("MAX"))
+    names = aggregated.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, measures))).alias("METRICA"))
+    return names.join(found, "METRICA", "left").withColumn("LIMITE_IQR_3X", iqr_limit()).select(*THRESHOLD_COLUMNS)
 
 
 def approx_outlier_thresholds(aggregated: DataFrame, measures: list[str] = MAIN_MEASURES,

@@ -14,7 +14,7 @@ from marketlens.operators import discovery as disc
 from marketlens.operators import metrics as met
 from marketlens.operators.ingest_checks import fingerprint
 from marketlens.operators.prepare import prepare_traffic
-from marketlens.operators.routes import aggregate_routes, nearest_rank_position
+from marketlens.operators.routes import aggregate_routes, outlier_thresholds
 from marketlens.operators.universe import add_universe_flags, geography_scope
 from marketlens.schema import RAW_TEXT_COLUMNS, RECORD_NUMBER
 from marketlens.sources.delimited import csv_lines
@@ -75,12 +75,19 @@ def test_aggregation_keeps_missing_as_null(spark):
     assert r.COMBUSTIVEL_NEGATIVO_MIN == -5
 
 
-def test_nearest_rank_position():
-    from fractions import Fraction
-    assert nearest_rank_position(Fraction(1, 4), 11) == 3  # 2.5 rounds half up
-    assert nearest_rank_position(Fraction(3, 4), 5) == 3
-    assert nearest_rank_position(Fraction(99, 100), 51) == 50  # 49.5 -> 50
-    assert nearest_rank_position(Fraction(1, 4), 1) == 0
+@pytest.mark.parametrize("n,stat,expected", [(11, "Q1", 3), (5, "Q3", 3), (51, "P99", 50), (1, "Q1", 0)])
+def test_quantiles_round_half_positions_up(spark, n, stat, expected):
+    rows = spark.range(n).select(F.col("id").alias("ASK"), F.lit(None).cast("bigint").alias("RPK"))
+    found = {r.METRICA: r for r in outlier_thresholds(rows, ["ASK", "RPK"]).collect()}
+    assert found["ASK"][stat] == expected and found["ASK"].MAX == n - 1
+    assert found["RPK"][1:] == (None,) * 6
+
+
+def test_quantiles_of_skewed_and_negative_values(spark):
+    values = sorted([-5000, -3, -1] + [7] * 50 + [10**9 + i for i in range(40)] + [3 * i for i in range(107)])
+    rows = spark.createDataFrame([(v,) for v in values] + [(None,)], "ASK bigint")
+    row = outlier_thresholds(rows, ["ASK"]).first()
+    assert row[1:6] == tuple(values[int(q * 199 + 0.5)] for q in (0.25, 0.75, 0.99, 0.999, 1))
 
 
 def test_ratios_and_growth(spark):
