@@ -2,8 +2,9 @@
 
 Queries and data go to the nearest of a few pivot vectors. From summaries of the cells alone
 follows, for all queries of a cell together, a score that their k-th best match reaches at
-least. A data vector is copied to a query cell only if it can reach that score there; each
-cell is then solved on its own, in blocks of bounded size, and the blocks' best are merged.
+least. Small query cells are joined with their neighbours into groups. A data vector is copied
+to a group only if it can reach that score in one of its cells; each group is then solved on
+its own, in blocks of bounded size, and the blocks' best are merged.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 PIVOTS = 16
-QUERY_BLOCK = 1 << 10
+QUERY_BLOCK = 1 << 12
 DATA_BLOCK = 1 << 14
 STEPS = 256.0
 
@@ -80,6 +81,20 @@ def least_scores(pivots: np.ndarray, reach: dict[int, float], nearest: dict[int,
     return found
 
 
+def cell_groups(pivots: np.ndarray, sizes: dict[int, int]) -> dict[int, int]:
+    """Join query cells with the nearest others while their queries fit one block: group by cell."""
+    groups: dict[int, int] = {}
+    left = set(sizes)
+    while left:
+        first = max(left, key=lambda c: (sizes[c], c))
+        room = max(QUERY_BLOCK, sizes[first])
+        for cell in sorted(left, key=lambda c: (np.linalg.norm(pivots[c] - pivots[first]), c)):
+            if sizes[cell] <= room:
+                groups[cell], room = first, room - sizes[cell]
+        left -= set(groups)
+    return groups
+
+
 def top_matches(queries: DataFrame, vectors: DataFrame, k: int, pivot_count: int = PIVOTS) -> DataFrame:
     """The k vectors with the greatest inner products for each query, by rank from 1.
 
@@ -107,15 +122,17 @@ def top_matches(queries: DataFrame, vectors: DataFrame, k: int, pivot_count: int
     cells = sorted(summary)
     reach = np.array([summary[c]["far"] for c in cells])
     lowest = np.array([floor[c] for c in cells])
+    group_of = cell_groups(pivots, {c: summary[c]["n"] for c in cells})
+    groups = {g: [i for i, c in enumerate(cells) if group_of[c] == g] for g in sorted(set(group_of.values()))}
 
     def copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             size = np.asarray(batch.column("size"))
             most = products(whole_numbers(batch.column("vector")), pivots[cells]) + np.outer(size, reach)
             wanted = most * (1 + 1e-9 * np.sign(most)) + 1 >= lowest  # leaves room for rounding
-            for i, cell in enumerate(cells):
-                rows = batch.select(["id", "vector"]).filter(pa.array(wanted[:, i]))
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array([cell] * len(rows), pa.int32())], names=["id", "vector", "cell"])
+            for group, members in groups.items():
+                rows = batch.select(["id", "vector"]).filter(pa.array(wanted[:, members].any(axis=1)))
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array([group] * len(rows), pa.int32())], names=["id", "vector", "cell"])
 
     def solve(left: pa.Table, right: pa.Table) -> pa.Table:
         ids, vectors = np.asarray(right.column("id")), whole_numbers(right.column("vector"))
@@ -135,7 +152,9 @@ def top_matches(queries: DataFrame, vectors: DataFrame, k: int, pivot_count: int
         columns = list(zip(*out, strict=True)) or [[], [], []]
         return pa.table([pa.array(c, pa.int64()) for c in columns], names=["query_id", "vec_id", "score"])
 
-    query_blocks = F.create_map(*[F.lit(x) for c in cells for x in (c, -(-summary[c]["n"] // QUERY_BLOCK))])[F.col("cell")]
+    blocks = {g: -(-sum(summary[cells[i]]["n"] for i in members) // QUERY_BLOCK) for g, members in groups.items()}
+    query_blocks = F.create_map(*[F.lit(x) for pair in blocks.items() for x in pair])[F.col("cell")]
+    asked = asked.withColumn("cell", F.create_map(*[F.lit(x) for pair in group_of.items() for x in pair])[F.col("cell")])
     spread = F.pmod(F.xxhash64("id"), F.lit(data_blocks).cast("bigint"))
     left = asked.select("id", "vector", "cell", F.pmod(F.xxhash64("id", F.lit(1)), query_blocks.cast("bigint")).alias("q"),
                         F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(data_blocks - 1).cast("bigint"))).alias("d"))
