@@ -22,8 +22,9 @@ RUN_WORDS = 5
 SIMILAR_FROM = 0.8
 # A pair at the limit shares a band of 4 with probability 0.41, so one of 20 in 0.99997 of cases.
 BANDS, BAND_ROWS = 20, 4
-# Buckets in which all texts that neighbours didn't link are compared.
+# Texts that neighbours didn't link are compared pair by pair in buckets up to this size, block by block in others.
 SMALL_BUCKET = 8
+BLOCK = 256
 
 
 def weighted_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -118,6 +119,51 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a binary, b binary")
 
 
+def joined_roots(block: pa.Table) -> pa.Table:
+    """Pairs (a, b) of roots that similar texts of a block link, as few as tell which belong together.
+
+    Overlaps of all texts come from one matrix product over the runs that two texts or more have.
+    A run that a text has n times counts as n different ones, so that common ones add up to the weighted overlap.
+    """
+    size = block.num_rows
+    of, runs, weights = weighted_runs(block.column("text").combine_chunks())
+    nth = np.arange(weights.sum()) - np.repeat(np.cumsum(weights) - weights, weights)
+    of, runs = np.repeat(of, weights), mixed(np.repeat(runs, weights) + nth.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    total = np.bincount(of, minlength=size)
+    order = np.argsort(runs)
+    of, runs = of[order], runs[order]
+    new = np.concatenate([[True], runs[1:] != runs[:-1]])[: len(runs)]
+    column = np.cumsum(new) - 1
+    several = np.bincount(column) > 1
+    of, column = of[several[column]], (np.cumsum(several) - 1)[column[several[column]]]
+    common = np.zeros((size, size))
+    for start in range(0, int(several.sum()), 4096):
+        i, j = np.searchsorted(column, [start, start + 4096])
+        has = np.zeros((size, column[j - 1] - start + 1), np.float32)
+        has[of[i:j], column[i:j] - start] = 1
+        common += has @ has.T
+    roots = block.column("root").to_pylist()
+    number = np.unique(np.array([r.hex() for r in roots]), return_inverse=True)[1]
+    tied = (common >= SIMILAR_FROM * (total[:, None] + total - common)) | (number[:, None] == number)
+    least, before = np.arange(size), None
+    while not np.array_equal(least, before):
+        least, before = np.where(tied, least, size).min(axis=1), least
+    pairs = {(roots[i], roots[j]) for i, j in enumerate(least) if number[i] != number[j]}
+    return pa.table({c: pa.array([p[k] for p in pairs], pa.binary()) for k, c in enumerate("ab")})
+
+
+def pairs_in_blocks(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Compare all texts of each bucket (``band``, ``key``, its size ``n``): the pairs of roots to join.
+
+    A bucket is cut into blocks, and every two of them meet in a task, so no task holds a whole bucket.
+    """
+    blocks = F.ceil(F.col("n") / BLOCK)
+    cut = members.withColumn("own", F.pmod(F.xxhash64("content"), blocks)).withColumn(
+        "other", F.explode(F.filter(F.sequence(F.lit(0).cast("bigint"), blocks - 1), lambda k: (k != F.col("own")) | (blocks == 1))))
+    met = cut.select("band", "key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "content", "root")
+    return met.join(texts, "content").groupBy("band", "key", "low", "high").applyInArrow(joined_roots, "a binary, b binary").distinct()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """The least node (``root``) of each connected part, for all nodes of ``edges`` (a, b) but the roots.
 
@@ -145,8 +191,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     Texts are in one group if a chain of similar pairs links them. A bucket of candidates is put in
     order by the bands that follow, which brings its most similar texts next to each other, and each
     is compared with the two before it. That joins many near copies without comparing all of them.
-    In small buckets, texts that are still apart are then all compared; in large ones of texts that
-    share much but too little, a pair that no order brings together can stay unseen.
+    Where a bucket still holds texts of several groups, all of them are then compared, so every similar
+    pair that shares a bucket counts. That takes time with the square of such a bucket's size.
 
     Null texts, and texts without words unless they are equal, stay alone.
     """
@@ -170,11 +216,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     placed = buckets.join(roots, "content", "left").withColumn("root", F.coalesce("root", "content"))
     mixed_keys = placed.groupBy("band", "key").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("n")) \
-        .where(f"x <> y and n <= {SMALL_BUCKET}").select("band", "key")
-    apart = placed.join(mixed_keys, ["band", "key"])
-    left, right = (apart.select("band", "key", F.col("content").alias(c), F.col("root").alias(f"root_{c}")) for c in "ab")
+        .where("x <> y").select("band", "key", "n")
+    apart = placed.join(mixed_keys, ["band", "key"]).checkpoint()
+    left, right = (apart.where(F.col("n") <= SMALL_BUCKET).select("band", "key", F.col("content").alias(c), F.col("root").alias(f"root_{c}")) for c in "ab")
     rest = left.join(right, ["band", "key"]).where("a < b and root_a <> root_b").select("a", "b").distinct()
-    more = similar_pairs(rest.join(near, ["a", "b"], "left_anti"), texts)
+    more = similar_pairs(rest.join(near, ["a", "b"], "left_anti"), texts).unionByName(
+        pairs_in_blocks(apart.where(F.col("n") > SMALL_BUCKET), texts))
     roots = components(roots.select(F.col("content").alias("a"), F.col("root").alias("b")).unionByName(more))
 
     grouped = signed.join(roots, "content", "left").withColumn("root", F.coalesce("root", "content"))
