@@ -1,6 +1,7 @@
 """Finds credentials in documents and tells them from harmless strings of the same look.
 
-A pattern finds all candidates. A random forest then judges each by its length, how its
+A pattern finds all candidates: whatever is assigned to a word such as password, logins in
+addresses, and long keys anywhere. A random forest then judges each by its length, how its
 characters alternate, how much of it is made of dictionary words, whether it sits in a path
 or address, and the words next to it. Everything runs as built-in Spark functions.
 """
@@ -13,8 +14,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# A run of 16 characters or more that keys are made of, with a digit among them.
-CANDIDATE = r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]*[0-9])[A-Za-z0-9_+/=-]{16,}"
 SECRET_FROM = 0.5
 MASK = "[secret removed]"
 
@@ -24,6 +23,17 @@ DICTIONARY = ("account address app article asset build cache card change client
               "number object order package page part path phone photo post product public release report sample script section "
               "server session source static style system table test theme thumb time title update upload user value version video").split()
 SECRET_WORDS = "token|secret|password|passwd|pwd|credential|api[_ -]?key|access[_ -]?key|private[_ -]?key|auth|bearer"
+# Whatever is assigned to a secret word, up to the closing quote or else to white space.
+_NAMED = rf"(?<=(?i:{SECRET_WORDS})(?:[_-]\w{{1,16}})?[\"']?\s{{0,3}}[=:]{{1,2}}\s{{0,3}}"
+ASSIGNED = (rf"(?<=[=:]\s{{0,3}}\"){_NAMED}\")[^\"\r\n]+(?=\")|(?<=[=:]\s{{0,3}}'){_NAMED}')[^'\r\n]+(?=')"
+            rf"|(?<=[=:]\s{{0,3}})(?![\s=:\"']){_NAMED})[^\s\"'<>]*[^\s\"'<>,;]")
+# The password of user:password@host in an address.
+LOGIN = r"(?<=:)(?<=://[^\s/:@]{0,64}:)[^\s/\"'<>]+(?=@)"
+# A run of 16 characters or more that keys are made of, with a digit among them; = only ends it.
+LONG_KEY = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+/-]{16,}(?:={1,2}(?![A-Za-z0-9_+/=\"'-]))?"
+CANDIDATE = f"{ASSIGNED}|{LOGIN}|{LONG_KEY}"
+# Secrets of this length are masked wherever they stand in a text, shorter ones only where they were found.
+UNMISTAKABLE = 16
 HARMLESS_WORDS = "sha1|sha256|md5|digest|checksum|commit|revision|uuid|guid|id|card|phone|tel|isbn|order|invoice|build|etag"
 
 FEATURES = {
@@ -34,6 +44,11 @@ FEATURES = {
     "variety": "size(array_distinct(split(candidate, ''))) / least(length(candidate), 64)",
     "path": "double(candidate rlike '/.*/' or before rlike '[/@.]$' or after rlike '^[/@.][A-Za-z0-9]')",
     "assigned": "double(before rlike '[=:]\\\\s*[\"\\']?$')",
+    "quoted": "double(before rlike '[\"\\']$')",
+    "login": "double(before rlike '://[^\\\\s/:@]*:$' and after rlike '^@')",
+    "letters": "double(candidate rlike '^[A-Za-z]+$')",
+    "sentence": "double(candidate rlike '^[A-Za-z]+$' and before rlike '\\\\s$' and after rlike '^[.,;:]? +[A-Za-z]')",
+    "placeholder": "double(candidate rlike '^[$<{%*(]|[(\\\\[].*[)\\\\]]|^(?i:none|null|true|false|str|string|required|optional)$')",
     "secret_word": f"double(before rlike '(?i)({SECRET_WORDS})[^A-Za-z0-9]{{0,6}}$')",
     "harmless_word": f"double(before rlike '(?i)(?<![A-Za-z])({HARMLESS_WORDS})[^A-Za-z0-9]{{0,6}}$')",
 }
@@ -69,7 +84,7 @@ def train_filter(findings: DataFrame, trees: int = 20, depth: int = 6) -> Random
     return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7).fit(rows)
 
 
-def starter_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
+def starter_findings(spark: SparkSession, rows: int = 12000) -> DataFrame:
     """Reviewed findings to begin with, made up from the usual shapes of keys and of harmless strings."""
     made = spark.range(rows).select(F.col("id"), F.expr("sha1(string(id))").alias("hex"), F.expr("md5(string(id))").alias("short"),
                                     F.expr("regexp_replace(base64(unhex(sha1(string(id)))), '=', '')").alias("mixed"),
@@ -83,13 +98,25 @@ def starter_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
     thing = pick(["commit ", "sha1: ", "id=", "etag: \"", "build ", "order ", "checksum = "], 3)
     prose = pick(["of the ", "is ", "and ", "la ", "der ", "", "with\n", "| ", "*** "], 4)
     word = pick(DICTIONARY, 5)
+    letters = F.translate("short", "0123456789", "ghijklmnop")
+    some = F.pmod(F.xxhash64("id", F.lit(7)), F.lit(9)).cast("int")
+    close = pick([' = "', ': "', '="', " = '", "="], 8)
+    typed = F.concat(F.initcap(F.substr(letters, F.lit(1), some + 3)), F.substring("digits", 9, 2), pick(["&", "!", "#", "$", "", "?x"], 9))
+    common = pick(["see", "the", "your", "must", "it", "please", "never", "changed", "use", "a", "and", "keep"], 10)
+    blank = pick(["${PASSWORD}", "<password>", "{token}", "None", "null", "str", "required", "get_secret()", "os.environ[0]", "********"], 11)
     kinds = [  # candidate, before, after, label
         ("hex", F.concat(prose, name, sign), F.lit('" '), 1), ("mixed", F.concat(prose, name, sign), F.lit('"\n'), 1),
         ("short", F.concat(name, sign), F.lit("' "), 1), (F.upper("hex"), F.concat(prose, name, sign), F.lit('"!! '), 1),
         ("digits", prose, F.lit(" "), 0), ("digits", F.concat(F.lit("card "), sign), F.lit(" "), 0),
         ("hex", F.concat(prose, thing), F.lit(" "), 0), (F.concat(word, F.lit("-"), pick(DICTIONARY, 6), F.lit("-2024-01")), prose, F.lit(".html"), 0),
         (F.concat(F.lit("static/"), word, F.lit("/"), F.substring("short", 1, 8)), F.lit("https://example.com/"), F.lit(".js"), 0),
-        (F.concat(F.lit("example-"), word, F.lit("-00000000")), F.concat(name, sign), F.lit('"'), 0)]
+        (F.concat(F.lit("example-"), word, F.lit("-00000000")), F.concat(name, sign), F.lit('"'), 0),
+        (typed, F.concat(prose, name, close), pick(['"', '" ', "'\n", "\n"], 12), 1), (typed, F.concat(name, F.lit(": ")), pick(["\n", " then", ""], 13), 1),
+        (F.substr(letters, F.lit(1), some + 5), F.concat(prose, name, close), pick(['"', '" and', "\n"], 14), 1),
+        (F.concat(word, pick(DICTIONARY, 15)), F.concat(name, close), pick(['"', '" and', "\n"], 16), 1),
+        (F.substr(letters, F.lit(1), some + 5), F.concat(name, F.lit(": ")), F.lit("\n"), 1),
+        (typed, F.lit("postgres://app:"), F.lit("@db.example.com/x"), 1), (F.substr(letters, F.lit(1), some + 5), F.lit("https://me:"), F.lit("@example.com"), 1),
+        *[(common, F.concat(prose, name, F.lit(": ")), pick([" the rest", " be long", ", then"], n), 0) for n in (17, 19, 20)], (blank, F.concat(name, sign), pick(['"', "\n", " "], 18), 0)]
     kind = F.array(*[F.struct((F.col(c) if isinstance(c, str) else c).alias("candidate"), b.alias("before"), a.alias("after"), F.lit(y).alias("label"))
                      for c, b, a, y in kinds])
     return made.select(F.get(kind, (F.col("id") % len(kinds)).cast("int")).alias("k")).select("k.*")
@@ -106,9 +133,15 @@ def remove_secrets(docs: DataFrame, model: RandomForestClassificationModel) -> D
     content = F.unhex(F.md5("text"))
     own = docs.where(F.col("text").rlike(CANDIDATE)).withColumn("content", content)
     found = judge(candidates(own.select("content", "text").dropDuplicates(["content"])), model).where("is_secret")
-    secrets = found.groupBy("content").agg(F.collect_set("candidate").alias("secrets"))
+    secrets = found.groupBy("content").agg(
+        F.array_sort(F.collect_list(F.struct(F.col("start").cast("int").alias("start"), F.length("candidate").alias("length")))).alias("places"),
+        F.collect_set(F.when(F.length("candidate") >= UNMISTAKABLE, F.col("candidate"))).alias("secrets"))
+    begin = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
+    in_place = F.aggregate("places", begin, lambda s, p: F.struct(
+        F.concat(s["done"], F.substr("text", s["at"] + 1, p["start"] - s["at"]), F.lit(MASK)).alias("done"), (p["start"] + p["length"]).alias("at")),
+        lambda s: F.concat(s["done"], F.substr("text", s["at"] + 1)))
     longest = F.array_sort("secrets", lambda a, b: F.length(b) - F.length(a))
-    clean = F.aggregate(F.coalesce(longest, F.array().cast("array<string>")), F.col("text"), lambda t, s: F.replace(t, s, F.lit(MASK)))
+    clean = F.when(F.col("places").isNull(), F.col("text")).otherwise(F.aggregate(longest, in_place, lambda t, s: F.replace(t, s, F.lit(MASK))))
     masked = own.join(secrets, "content", "left").withColumn("text", clean).select(*docs.columns)
     return docs.where(~F.coalesce(F.col("text").rlike(CANDIDATE), F.lit(False))).unionByName(masked)
 
