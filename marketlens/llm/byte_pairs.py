@@ -35,7 +35,7 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 # Longer stretches are encoded each time they occur, so that what is remembered stays small.
 REMEMBERED_BYTES = 64
 # Text stretches whose ids are remembered by each worker.
-REMEMBERED_STRETCHES = 1_000_000
+REMEMBERED_STRETCHES = 300_000
 # Rows of ids that are decoded at a time.
 DECODED_ROWS = 500
 
