@@ -1,9 +1,9 @@
 """Hard negatives: vectors of another label that score nearly as well as an anchor's best matches.
 
 Vectors are stored by column in blocks: one array per dimension. For each anchor the dimensions
-are read in descending order of the anchor's components. After every few of them, the least and
-greatest values of the dimensions still unread bound each score from both sides, and candidates
-that can no longer be among the first of any wanted range of scores are struck off. What is left
+are read in descending order of the anchor's components. The least and greatest
+values of the dimensions still unread bound each score from both sides, and candidates that can
+no longer be among the first of any wanted range of scores are struck off. What is left
 after the last dimension has exact scores.
 """
 
@@ -18,8 +18,12 @@ from marketlens.llm.nearest import usable, whole_numbers
 from marketlens.session import scratch_path
 
 ANCHORS_AT_ONCE = 1 << 10
-# Size of a block of vectors in memory, and how many dimensions are read between two looks at the bounds.
+# Size of a block of vectors in memory.
 BLOCK_BYTES = 1 << 23
+# Before this share of the dimensions is read the bounds rule out next to nothing, so it is read for
+# several anchors together; later on, the bounds are looked at after every few dimensions.
+READ_AT_FIRST = 0.75
+READ_TOGETHER = 64
 DIMENSIONS_AT_ONCE = 8
 
 FOUND = "anchor_id bigint, wanted bigint, id bigint, score bigint"
@@ -43,30 +47,42 @@ def by_column(vectors: DataFrame) -> tuple[DataFrame, int]:
     return vectors.sparkSession.read.parquet(path), blocks
 
 
-def scan(anchor: np.ndarray, columns: np.ndarray, ranges: np.ndarray, alive: np.ndarray, ranges_to: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of a block that may be among the first ``ranges_to`` of a range of scores, and their scores.
+def read_largest(anchors: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each anchor's dimensions in reading order, and all rows' scores over the first of them."""
+    order = np.argsort(-np.abs(anchors), axis=1, kind="stable")
+    read = np.zeros_like(anchors)
+    first = order[:, : int(READ_AT_FIRST * len(columns))]
+    np.put_along_axis(read, first, np.take_along_axis(anchors, first, axis=1), axis=1)
+    return order, read @ columns
 
-    ``columns`` has a row per dimension, ``ranges`` a least and a greatest score in each row, and
-    ``alive`` marks the candidates.
+
+def scan(anchor: np.ndarray, order: np.ndarray, scores: np.ndarray, columns: np.ndarray, ends: np.ndarray,
+         ranges: np.ndarray, alive: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of a block that may be among the ``first`` of a range of scores, and their scores.
+
+    ``order`` and ``scores`` are what :func:`read_largest` gives. ``columns`` has a row per
+    dimension and ``ends`` their least and greatest values, ``ranges`` has a least and a greatest
+    score in each row, and ``alive`` marks the candidates.
     """
-    order = np.argsort(-np.abs(anchor), kind="stable")
-    ends = anchor * np.stack([columns.min(axis=1), columns.max(axis=1)])
-    unread = np.stack([ends.min(axis=0), ends.max(axis=0)])[:, order][:, ::-1].cumsum(axis=1)[:, ::-1]
-    unread = np.pad(unread, ((0, 0), (0, 1)))
+    unread = np.zeros((2, len(order) + 1), columns.dtype)
+    unread[:, :-1] = np.sort(anchor * ends, axis=0)[:, order][:, ::-1].cumsum(axis=1)[:, ::-1]
     rows = np.flatnonzero(alive)
-    scores = np.zeros(len(rows), columns.dtype)
-    for start in range(0, len(order), DIMENSIONS_AT_ONCE):
-        read = order[start : start + DIMENSIONS_AT_ONCE]
-        scores = scores + anchor[read] @ columns[np.ix_(read, rows)]
-        least, most = scores + unread[:, start + len(read), None]
+    scores, at = scores[rows], int(READ_AT_FIRST * len(order))
+    while True:
+        below, above = unread[:, at]
         keep = np.zeros(len(rows), bool)
         for low, high in ranges:
-            inside = least[(least >= low) & (most <= high)]
-            if len(inside) >= ranges_to:  # these alone fill the range from here up
-                low = max(low, np.partition(inside, -ranges_to)[-ranges_to])
-            keep |= (most >= low) & (least <= high)
+            if above - below <= high - low:  # some rows may be certain by now
+                inside = scores[(scores >= low - below) & (scores <= high - above)]
+                if len(inside) >= first:  # these alone fill the range from here up
+                    low = max(low, np.partition(inside, -first)[-first] + below)
+            keep |= (scores >= low - above) & (scores <= high - below)
         rows, scores = rows[keep], scores[keep]
-    return rows, scores
+        if at == len(order):
+            return rows, scores
+        read = order[at : at + DIMENSIONS_AT_ONCE]
+        scores = scores + anchor[read] @ columns[np.ix_(read, rows)]
+        at += len(read)
 
 
 def first_in_ranges(anchors: DataFrame, blocks: DataFrame, block_count: int, first: int, same_label: bool) -> DataFrame:
@@ -80,6 +96,7 @@ def first_in_ranges(anchors: DataFrame, blocks: DataFrame, block_count: int, fir
 
     def solve(asked: pa.Table, block: pa.Table) -> pa.Table:
         found: list[np.ndarray] = []
+        wanted = [a | {"row": i} for i, a in enumerate(asked.select(["id", "label", "ranges"]).to_pylist())]
         for row in range(block.num_rows if asked.num_rows else 0):
             ids, labels = (np.asarray(block.column(c)[row].values) for c in ("ids", "labels"))
             columns = np.frombuffer(b"".join(block.column("columns")[row].as_py())).reshape(-1, len(ids))
@@ -88,14 +105,19 @@ def first_in_ranges(anchors: DataFrame, blocks: DataFrame, block_count: int, fir
             columns, vectors = columns[:width], vectors[:, :width]
             if np.abs(columns).max(initial=0) * np.abs(vectors).max(initial=0) * width >= 2**53:
                 columns, vectors = columns.astype(np.int64), vectors.astype(np.int64)  # sums no longer fit a double
-            for own, label, vector, ranges in zip(*(asked.column(c).to_pylist() for c in ("id", "label")), vectors,
-                                                  asked.column("ranges").to_pylist(), strict=True):
-                limits = np.array([(r["low"], r["high"]) for r in ranges], columns.dtype)
-                rows, scores = scan(vector, columns, limits, ((labels == label) == same_label) & (ids != own), first)
-                for (low, high), r in zip(limits, ranges, strict=True):
-                    inside = np.flatnonzero((scores >= low) & (scores <= high))
-                    best = inside[np.argsort(-scores[inside], kind="stable")][:first]  # ids ascend within a block
-                    found.append(np.stack([np.full(len(best), own), np.full(len(best), r["wanted"]), ids[rows[best]], scores[best].astype(np.int64)]))
+            ends = np.stack([columns.min(axis=1), columns.max(axis=1)])
+            for start in range(0, len(vectors), READ_TOGETHER):
+                some = slice(start, start + READ_TOGETHER)
+                orders, read = read_largest(vectors[some], columns)
+                for a, order, scores in zip(wanted[some], orders, read, strict=True):
+                    limits = np.array([(r["low"], r["high"]) for r in a["ranges"]], columns.dtype)
+                    alive = ((labels == a["label"]) == same_label) & (ids != a["id"])
+                    rows, scores = scan(vectors[a["row"]], order, scores, columns, ends, limits, alive, first)
+                    for (low, high), r in zip(limits, a["ranges"], strict=True):
+                        inside = np.flatnonzero((scores >= low) & (scores <= high))
+                        best = inside[np.argsort(-scores[inside], kind="stable")][:first]  # ids ascend within a block
+                        found.append(np.stack([np.full(len(best), a["id"]), np.full(len(best), r["wanted"]),
+                                               ids[rows[best]], scores[best].astype(np.int64)]))
         columns = np.concatenate([np.zeros((4, 0), np.int64), *found], axis=1)
         return pa.table([pa.array(c) for c in columns], names=["anchor_id", "wanted", "id", "score"])
 
@@ -130,8 +152,10 @@ def mine_hard_negatives(anchors: DataFrame, vectors: DataFrame, positives: int =
     anchors = clean(anchors)
     blocks, block_count = by_column(clean(vectors))
     everything = F.array(F.struct(F.lit(0).cast("bigint").alias("wanted"), F.lit(-(2**62)).alias("low"), F.lit(2**62).alias("high")))
-    found = first_in_ranges(anchors.withColumn("ranges", everything), blocks, block_count, positives, True) \
-        .select("anchor_id", F.col("id").alias("positive_id"), F.col("score").alias("positive_score"))
+    path = scratch_path(vectors.sparkSession, "positives")  # read twice below
+    first_in_ranges(anchors.withColumn("ranges", everything), blocks, block_count, positives, True) \
+        .select("anchor_id", F.col("id").alias("positive_id"), F.col("score").alias("positive_score")).write.parquet(path)
+    found = vectors.sparkSession.read.parquet(path)
     score = F.col("positive_score")
     ranges = found.groupBy(F.col("anchor_id").alias("id")).agg(F.collect_list(F.struct(
         F.col("positive_id").alias("wanted"), F.ceil(score * low_percent / 100).alias("low"),
