@@ -36,7 +36,6 @@ SEPARATOR_CANDIDATES = [";", ",", "\t", "|"]
 DIALECT_LINES = 50
 # Texts read as null when inferring column types.
 INFERENCE_NULL_MARKERS = ["", "NULL", "null", "NA", "N/A"]
-INFERENCE_SAMPLE_ROWS = 20_000
 
 
 def _stack(one_row: DataFrame, names: list[str], fields: list[str], out_names: list[str],
@@ -105,27 +104,17 @@ def audit_distinct(raw: DataFrame) -> DataFrame:
         .withColumn("QUANTIDADE", F.col("QUANTIDADE").cast("bigint"))
 
 
-def _numeric_profile_counts(raw: DataFrame, columns: list[str]) -> DataFrame:
-    exprs = []
-    for c in columns:
-        parsed = parse_profile_number(c)
-        exprs += [
-            count_true(~is_blank(c)).alias(f"{c}__N"),
-            count_true(parsed.isNotNull()).alias(f"{c}__P"),
-            count_true(parsed < 0).alias(f"{c}__NEG"),
-            F.min(parsed).alias(f"{c}__MIN"),
-            F.max(parsed).alias(f"{c}__MAX"),
-            count_true(F.col(c).contains(",")).alias(f"{c}__COMMA"),
-            count_true(F.col(c).contains(".")).alias(f"{c}__DOT"),
-        ]
-    return raw.agg(*exprs)
+def _by_column(raw: DataFrame, columns: list[str]) -> DataFrame:
+    """Every value on a row of its own (``COLUNA``, ``V``), so that one small aggregate serves all columns."""
+    return raw.unpivot([], columns, "COLUNA", "V")
 
 
 def _numeric_profile(raw: DataFrame, columns: list[str]) -> DataFrame:
-    counts = _numeric_profile_counts(raw, columns)
-    fields = ["N", "P", "NEG", "MIN", "MAX", "COMMA", "DOT"]
-    out = _stack(counts, columns, fields, ["NAO_AUSENTES", "PARSEAVEIS", "NEGATIVOS", "MIN_PARSEADO",
-                                          "MAX_PARSEADO", "COM_VIRGULA", "COM_PONTO"])
+    values = _by_column(raw, columns).where("V is not null").withColumn("N", parse_profile_number("V"))
+    out = values.groupBy("COLUNA").agg(
+        count_true(~is_blank("V")).alias("NAO_AUSENTES"), F.count("N").alias("PARSEAVEIS"), count_true(F.col("N") < 0).alias("NEGATIVOS"),
+        F.min("N").alias("MIN_PARSEADO"), F.max("N").alias("MAX_PARSEADO"),
+        count_true(F.col("V").contains(",")).alias("COM_VIRGULA"), count_true(F.col("V").contains(".")).alias("COM_PONTO"))
     pct = F.when(F.col("NAO_AUSENTES") > 0,
                  F.bround(F.col("PARSEAVEIS") / F.col("NAO_AUSENTES") * 100, PCT_DECIMALS)).otherwise(F.lit(0.0))
     return out.withColumn("PCT_PARSEAVEL", pct).where(
@@ -213,30 +202,22 @@ def audit_head(raw: DataFrame, n: int = 5) -> DataFrame:
         "AEROPORTO_DE_DESTINO_SIGLA", "PASSAGEIROS_PAGOS")
 
 
-def audit_inferred_types(raw: DataFrame, columns: list[str] = RAW_TEXT_COLUMNS,
-                         sample_rows: int = INFERENCE_SAMPLE_ROWS) -> DataFrame:
-    """Type a reader would infer per column from the first records, with a wide list of
-    null markers: bigint if every value is an integer, double if every value is a
-    number, boolean for true/false, else string (null when the sample has no value)."""
-    sample = raw.orderBy(RECORD_NUMBER).limit(sample_rows)
-    exprs = []
-    for c in columns:
-        v = F.when(~F.col(c).isin(INFERENCE_NULL_MARKERS), F.col(c))
-        exprs += [
-            F.count(v).alias(f"{c}__N"),
-            count_true(v.rlike(r"^[+-]?[0-9]+$")).alias(f"{c}__I"),
-            count_true(v.rlike(r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$")).alias(f"{c}__D"),
-            count_true(F.lower(v).isin("true", "false")).alias(f"{c}__B"),
-        ]
-    counts = sample.agg(*exprs)
-    out = _stack(counts, columns, ["N", "I", "D", "B"], ["N", "I", "D", "B"])
-    kind = (F.when(F.col("N") == 0, F.lit(None).cast("string"))
-            .when(F.col("I") == F.col("N"), F.lit("bigint"))
-            .when(F.col("D") == F.col("N"), F.lit("double"))
-            .when(F.col("B") == F.col("N"), F.lit("boolean"))
-            .otherwise(F.lit("string")))
-    return out.select("COLUNA", kind.alias("TIPO_INFERIDO"),
-                      F.col("N").cast("bigint").alias("VALORES_NA_AMOSTRA"))
+def audit_inferred_types(raw: DataFrame, columns: list[str] = RAW_TEXT_COLUMNS) -> DataFrame:
+    """The narrowest type that holds every value of each text column, and how many values it has.
+
+    Each value is of one kind: whole number, other number, true/false or text. The kinds that a
+    column has are a set of bits, which tasks merge in any order, so a single text value at the very
+    end of a file makes a column text. Texts that stand for null don't count; a column without
+    values has no type.
+    """
+    value = F.when(~F.col("V").isin(INFERENCE_NULL_MARKERS), F.col("V"))
+    whole = value.rlike(r"^[+-]?[0-9]+$") & value.try_cast("bigint").isNotNull()
+    number = value.rlike(r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$")
+    kind = F.when(whole, 1).when(number, 2).when(F.lower(value).isin("true", "false"), 4).when(value.isNotNull(), 8)
+    kinds = _by_column(raw, columns).groupBy("COLUNA").agg(F.bit_or(kind).alias("TIPOS"), F.count(value).alias("VALORES"))
+    name = (F.when(F.col("TIPOS") == 1, "bigint").when(F.col("TIPOS") <= 3, "double")
+            .when(F.col("TIPOS") == 4, "boolean").when(F.col("TIPOS").isNotNull(), "string"))
+    return kinds.select("COLUNA", name.alias("TIPO_INFERIDO"), "VALORES")
 
 
 def audit_dialect(lines: DataFrame, candidates: list[str] = SEPARATOR_CANDIDATES,

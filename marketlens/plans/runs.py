@@ -458,10 +458,6 @@ def audit_head(spark, data_dir) -> DataFrame:
     return aud.audit_head(_raw(spark, data_dir))
 
 
-def audit_inferred_types(spark, data_dir) -> DataFrame:
-    return aud.audit_inferred_types(_raw(spark, data_dir))
-
-
 def audit_raw_traffic(spark, data_dir) -> DataFrame:
     return jobs.audit_raw_traffic(spark, data_dir, scratch_path(spark, "audit"))
 
