@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from marketlens.functions.text import col_of, formula_safe
 
 MISSING = "—"
+NO_INFORMATION = "Sem informação"
 # Month abbreviations, January to December.
 MONTHS_PT = ["jan", "fev", "mar", "abr", "mai", "jun", "jul", "ago", "set", "out", "nov", "dez"]
 
@@ -54,6 +55,16 @@ def format_month(c: Column | str) -> Column:
         F.concat(F.element_at(names, F.month(v)), F.lit("/"), F.year(v).cast("string")))
 
 
+def format_period(start: Column | str, end: Column | str) -> Column:
+    """Both months of a range: 'ago/2021 — jul/2026'."""
+    return F.concat(format_month(start), F.lit(f" {MISSING} "), format_month(end))
+
+
+def format_full_number(c: Column | str) -> Column:
+    """All digits of a number, or words where there is none."""
+    return F.when(col_of(c).isNull(), F.lit(NO_INFORMATION)).otherwise(format_integer(c))
+
+
 def plain_double_text(c: Column | str) -> Column:
     """Shortest digits of a double in plain notation ('1.5', '12345678.0', '0.001')."""
     v = col_of(c)

@@ -106,7 +106,8 @@ def audit_distinct(raw: DataFrame) -> DataFrame:
 
 def _by_column(raw: DataFrame, columns: list[str]) -> DataFrame:
     """Every value on a row of its own (``COLUNA``, ``V``), so that one small aggregate serves all columns."""
-    return raw.unpivot([], columns, "COLUNA", "V")
+    values = [F.struct(F.lit(c).alias("COLUNA"), F.col(c).cast("string").alias("V")) for c in columns]
+    return raw.select(F.explode(F.array(*values)).alias("P")).select("P.*")
 
 
 def _numeric_profile(raw: DataFrame, columns: list[str]) -> DataFrame:

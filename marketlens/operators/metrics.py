@@ -71,6 +71,18 @@ def basic_metrics(product: DataFrame, where: Slice = Slice()) -> DataFrame:
     })
 
 
+def metric_total(product: DataFrame, measures: list[str] = MAIN_MEASURES, where: Slice = Slice()) -> DataFrame:
+    """One row per named measure with its sum; null when no row has a value.
+
+    A name that is not one of the five measures is refused rather than summed to nothing.
+    """
+    unknown = [m for m in measures if m not in MAIN_MEASURES]
+    if unknown:
+        raise ValueError(f"not a measure: {unknown}; choose from {MAIN_MEASURES}")
+    totals = where.apply(product).agg(*[F.sum(m).alias(m) for m in dict.fromkeys(measures)])
+    return totals.unpivot([], list(dict.fromkeys(measures)), "MEDIDA", "TOTAL")
+
+
 def company_passengers(rows: DataFrame) -> DataFrame:
     """Per company id: its code, name (greatest non-null) and passenger sum."""
     return rows.groupBy(COMPANY).agg(
@@ -143,8 +155,9 @@ def _null_comparison(spark) -> DataFrame:
     return spark.createDataFrame([tuple([None] * 7)], COMPARISON_SCHEMA)
 
 
-def _comparison_row(rows: DataFrame, measure: str, year: int, final_month: int, complete: bool) -> DataFrame:
-    in_window = F.col("MES") <= final_month
+def _comparison_row(rows: DataFrame, measure: str, year: int, final_month: int | None, complete: bool) -> DataFrame:
+    """Without a final month, as in a year whose months are all unreadable, nothing is compared."""
+    in_window = F.col("MES").between(1, F.lit(final_month).cast("bigint"))
     return rows.where(F.col("ANO").isin(year - 1, year) & in_window).agg(
         F.sum(F.when(F.col("ANO") == year, F.col(measure))).alias("VALOR_ATUAL"),
         F.sum(F.when(F.col("ANO") == year - 1, F.col(measure))).alias("VALOR_ANTERIOR"),
@@ -177,7 +190,7 @@ def annual_comparison(product: DataFrame, measure: str = "PASSAGEIROS_PAGOS",
     if year not in years:
         raise ValueError(f"year without data: {year}")
     last_month, complete = years[year]
-    final_month = 12 if complete else int(last_month)
+    final_month = 12 if complete else last_month
     return _comparison_row(rows, measure, year, final_month, complete)
 
 
@@ -283,16 +296,17 @@ def route_report_comparison(product: DataFrame, origin: str, destination: str, s
     if e.year not in years:
         return _null_comparison(product.sparkSession)
     last_month, complete = years[e.year]
-    final_month = 12 if complete else int(last_month)
+    final_month = 12 if complete else last_month
     base = _comparison_row(rows, "PASSAGEIROS_PAGOS", e.year, final_month, complete)
-    window = F.col("ANO").isin(e.year - 1, e.year) & (F.col("MES") <= final_month) & (F.col("MES") >= 1)
+    last = F.lit(final_month).cast("bigint")
+    window = F.col("ANO").isin(e.year - 1, e.year) & F.col("MES").between(1, last)
     checks = rows.where(window).agg(
         F.count_distinct(F.when(F.col("ANO") == e.year, F.col("MES"))).alias("M_CUR"),
         F.count_distinct(F.when(F.col("ANO") == e.year - 1, F.col("MES"))).alias("M_PREV"),
         count_true(F.col("PASSAGEIROS_PAGOS").isNull()).alias("NULLS"),
     )
     selection_ok = (s is not None and s <= dt.date(e.year, 1, 1)) and final_month == e.month
-    shown = ((F.col("M_CUR") == final_month) & (F.col("M_PREV") == final_month)
+    shown = ((F.col("M_CUR") == last) & (F.col("M_PREV") == last)
              & (F.col("NULLS") == 0) & F.lit(bool(selection_ok)))
     return base.crossJoin(checks).withColumn(
         "CRESCIMENTO_PCT", F.when(shown, F.col("CRESCIMENTO_PCT"))).select(*COMPARISON_COLUMNS)
@@ -483,8 +497,8 @@ ANNUAL_COMPARISON_SQL = _ROUTE_VIEWS_SQL + """
 , y AS (SELECT ANO, COUNT(DISTINCT MES) AS n, MIN(MES) AS a, MAX(MES) AS b FROM route_rows WHERE ANO IS NOT NULL GROUP BY ANO)
 , t AS (SELECT ANO AS yy, CASE WHEN COALESCE(n = 12 AND a = 1 AND b = 12, false) THEN 12 ELSE b END AS mf,
           COALESCE(n = 12 AND a = 1 AND b = 12, false) AS complete FROM y ORDER BY ANO DESC LIMIT 1)
-, v AS (SELECT SUM(CASE WHEN ANO = yy AND MES <= mf THEN PASSAGEIROS_PAGOS END) AS cur,
-               SUM(CASE WHEN ANO = yy - 1 AND MES <= mf THEN PASSAGEIROS_PAGOS END) AS prev FROM route_rows, t)
+, v AS (SELECT SUM(CASE WHEN ANO = yy AND MES BETWEEN 1 AND mf THEN PASSAGEIROS_PAGOS END) AS cur,
+               SUM(CASE WHEN ANO = yy - 1 AND MES BETWEEN 1 AND mf THEN PASSAGEIROS_PAGOS END) AS prev FROM route_rows, t)
 SELECT CAST(yy AS BIGINT) AS ANO_ATUAL, CAST(yy - 1 AS BIGINT) AS ANO_ANTERIOR, CAST(mf AS BIGINT) AS MES_FINAL,
   CAST(cur AS BIGINT) AS VALOR_ATUAL, CAST(prev AS BIGINT) AS VALOR_ANTERIOR,
   CASE WHEN cur IS NOT NULL AND prev IS NOT NULL AND prev <> 0

@@ -14,6 +14,7 @@ from marketlens.operators import audit as aud
 from marketlens.operators import dimension as dim_ops
 from marketlens.operators import discovery as disc
 from marketlens.operators import ingest_checks as chk
+from marketlens.operators import report as rep
 from marketlens.operators import universe as uni
 from marketlens.operators import validation as val
 from marketlens.operators.metrics import series_calendar
@@ -105,6 +106,22 @@ def build_product(spark: SparkSession, data_dir: str, out_root: str,
     return spark.read.parquet(write_version(product.orderBy(*DIMENSIONS), _root(out_root, "product")))
 
 
+def publish_route_reports(spark: SparkSession, out_root: str) -> DataFrame:
+    """Report of every directional route over its default window, from the stored product.
+
+    Reads the current product and airport dimension under ``out_root`` and writes four tables
+    beside them: ``route_companies``, ``route_series``, ``route_quality`` and, last,
+    ``route_reports``, which is returned.
+    """
+    product, airports = (read_current(spark, _root(out_root, name)) for name in ("product", "airport_dimension"))
+    rows = rep.report_rows(product)
+    companies = spark.read.parquet(write_version(rep.route_companies(rows), _root(out_root, "route_companies")))
+    write_version(rep.route_series(rows), _root(out_root, "route_series"))
+    write_version(rep.route_quality(rows), _root(out_root, "route_quality"))
+    reports = rep.all_route_reports(product, companies, airports)
+    return spark.read.parquet(write_version(reports, _root(out_root, "route_reports")))
+
+
 def export_markets_csv(filtered: DataFrame, path: str | None = None, order: str = "Mais passageiros") -> DataFrame:
     """Lines of the spreadsheet-safe CSV of a filtered catalogue; written when a path is given."""
     lines = csv_lines(filtered, disc.order_columns(order))

@@ -16,7 +16,6 @@ from marketlens.operators import discovery as disc
 from marketlens.operators import metrics as met
 from marketlens.operators import routes as rt
 from marketlens.operators import universe as uni
-from marketlens.operators.metrics import Slice
 from marketlens.plans.tables import TrafficTables
 from marketlens.sources import registries as reg
 from marketlens.sources.traffic import read_table
@@ -33,9 +32,8 @@ def _t(spark: SparkSession, data_dir: str) -> TrafficTables:
     return TrafficTables(spark, data_dir)
 
 
-def _route_slice(t: TrafficTables) -> Slice:
-    o, d = t.reference_route
-    return Slice(origin=o, destination=d)
+def _route(t: TrafficTables) -> DataFrame:
+    return t.route(*t.reference_route)
 
 
 # -- ingest -----------------------------------------------------------------------------
@@ -106,53 +104,47 @@ def ytd_universe(spark, data_dir) -> DataFrame:
 # -- metrics of a slice -------------------------------------------------------------------
 
 def basic_metrics(spark, data_dir) -> DataFrame:
-    t = _t(spark, data_dir)
-    return met.basic_metrics(t.product, _route_slice(t))
+    return met.basic_metrics(_route(_t(spark, data_dir)))
 
 
 def market_share(spark, data_dir) -> DataFrame:
-    t = _t(spark, data_dir)
-    return met.market_share(t.product, _route_slice(t))
+    return met.market_share(_route(_t(spark, data_dir)))
 
 
 def market_hhi(spark, data_dir) -> DataFrame:
-    t = _t(spark, data_dir)
-    return met.market_hhi(t.product, _route_slice(t))
+    return met.market_hhi(_route(_t(spark, data_dir)))
 
 
 def period_coverage(spark, data_dir) -> DataFrame:
-    t = _t(spark, data_dir)
-    return met.period_coverage(t.product, _route_slice(t))
+    return met.period_coverage(_route(_t(spark, data_dir)))
 
 
 def annual_comparison(spark, data_dir) -> DataFrame:
-    t = _t(spark, data_dir)
-    return met.annual_comparison(t.product, "PASSAGEIROS_PAGOS", None, _route_slice(t))
+    return met.annual_comparison(_route(_t(spark, data_dir)))
 
 
 def quality_summary(spark, data_dir) -> DataFrame:
-    t = _t(spark, data_dir)
-    return met.quality_summary(t.product, _route_slice(t))
+    return met.quality_summary(_route(_t(spark, data_dir)))
 
 
 def monthly_series(spark, data_dir) -> DataFrame:
     t = _t(spark, data_dir)
     o, d = t.reference_route
-    return met.monthly_series(t.product, o, d)
+    return met.monthly_series(t.route(o, d), o, d)
 
 
 def series_calendar(spark, data_dir) -> DataFrame:
     t = _t(spark, data_dir)
     o, d = t.reference_route
     start, end = t.report_window
-    return met.series_calendar(t.product, o, d, start, end)
+    return met.series_calendar(t.route(o, d), o, d, start, end)
 
 
 def missing_values(spark, data_dir) -> DataFrame:
     t = _t(spark, data_dir)
     o, d = t.reference_route
     start, end = t.report_window
-    return met.missing_values(t.product, o, d, start, end)
+    return met.missing_values(t.route(o, d), o, d, start, end)
 
 
 def company_display_names(spark, data_dir) -> DataFrame:
@@ -163,14 +155,14 @@ def operator_table(spark, data_dir) -> DataFrame:
     t = _t(spark, data_dir)
     o, d = t.reference_route
     start, end = t.report_window
-    return met.operator_table(t.product, o, d, start, end)
+    return met.operator_table(t.route(o, d), o, d, start, end)
 
 
 def route_report_comparison(spark, data_dir) -> DataFrame:
     t = _t(spark, data_dir)
     o, d = t.reference_route
     start, end = t.report_window
-    return met.route_report_comparison(t.product, o, d, start, end)
+    return met.route_report_comparison(t.route(o, d), o, d, start, end)
 
 
 def route_pairs(spark, data_dir) -> DataFrame:
@@ -186,19 +178,19 @@ def route_company_options(spark, data_dir) -> DataFrame:
     t = _t(spark, data_dir)
     o, d = t.reference_route
     start, end = t.report_window
-    return met.route_company_options(t.product, o, d, start, end)
+    return met.route_company_options(t.route(o, d), o, d, start, end)
 
 
 def default_period_start(spark, data_dir) -> DataFrame:
     t = _t(spark, data_dir)
     o, d = t.reference_route
-    return met.default_period_start(t.product, o, d)
+    return met.default_period_start(t.route(o, d), o, d)
 
 
 def load_factor_over_100(spark, data_dir) -> DataFrame:
     t = _t(spark, data_dir)
     o, d = t.reference_route
-    return met.load_factor_over_100(t.product, o, d)
+    return met.load_factor_over_100(t.route(o, d), o, d)
 
 
 def monthly_hhi_trend(spark, data_dir) -> DataFrame:
@@ -476,7 +468,21 @@ def route_report(spark, data_dir) -> DataFrame:
     t = _t(spark, data_dir)
     o, d = t.reference_route
     start, end = t.report_window
-    return rep.route_report_card(rep.route_report(t.product, o, d, start, end))
+    return rep.complete_route_report(t.route(o, d), t.dimension, o, d, start, end)
+
+
+def publish_route_reports(spark, data_dir) -> DataFrame:
+    root = scratch_path(spark, "reports")
+    jobs.build_product(spark, data_dir, root)
+    return jobs.publish_route_reports(spark, root)
+
+
+def route_periods(spark, data_dir) -> DataFrame:
+    return rep.route_periods(_t(spark, data_dir).product)
+
+
+def metric_total(spark, data_dir) -> DataFrame:
+    return met.metric_total(_t(spark, data_dir).product)
 
 
 def market_discovery(spark, data_dir) -> DataFrame:
@@ -496,7 +502,7 @@ def export_series(spark, data_dir) -> DataFrame:
     t = _t(spark, data_dir)
     o, d = t.reference_route
     start, end = t.report_window
-    return jobs.export_series(t.product, o, d, start, end,
+    return jobs.export_series(t.route(o, d), o, d, start, end,
                               path=scratch_path(spark, "export") + "/serie.csv")
 
 

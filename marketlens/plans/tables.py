@@ -12,10 +12,12 @@ from marketlens.operators.prepare import prepare_traffic
 from marketlens.operators.routes import add_outlier_flag, aggregate_routes, outlier_thresholds
 from marketlens.operators.universe import add_product_flags, add_universe_flags, select_product
 from marketlens.session import ensure_checkpoint_dir
+from marketlens.sources.product_store import read_product, write_product
 from marketlens.sources.registries import (
     registry_key_duplicates, registry_national_clean, registry_open_clean,
 )
-from marketlens.sources.traffic import read_table, read_traffic_extract
+from marketlens.sources.tables import current_version
+from marketlens.sources.traffic import file_edition, read_table, read_traffic_extract
 
 
 class GateError(RuntimeError):
@@ -28,11 +30,15 @@ class TrafficTables:
     The grain table is read more than once, for the outlier limits among others, so it is
     checkpointed on first use. The files belong to this object: another one over the same
     folder reads the extract anew and sees what has changed since.
+
+    The product is stored once per edition of the extract, under ``product_root`` or the shared
+    checkpoint folder. A changed extract is another edition, so nobody reads an outdated product.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, product_root: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.product_root = product_root
 
     # -- inputs -------------------------------------------------------------------------
     @cached_property
@@ -81,9 +87,22 @@ class TrafficTables:
     def product_flagged(self) -> DataFrame:
         return add_product_flags(self.universe)
 
+    @cached_property
+    def stored_product(self) -> str:
+        """Folder of the stored product of this edition; written first if there is none."""
+        base = self.product_root or f"{ensure_checkpoint_dir(self.spark).rstrip('/')}/marketlens/products"
+        root = f"{base.rstrip('/')}/edition={file_edition(self.spark, self.data_dir, 'traffic_raw')}"
+        if current_version(self.spark, root) is None:
+            write_product(select_product(self.product_flagged), root)
+        return root
+
     @cached_property
     def product(self) -> DataFrame:
-        return select_product(self.product_flagged)
+        return read_product(self.spark, self.stored_product)
+
+    def route(self, origin: str, destination: str) -> DataFrame:
+        """Product rows of one directional route, read from that route's files only."""
+        return read_product(self.spark, self.stored_product, origin, destination)
 
     # -- airport dimension ----------------------------------------------------------------
     def check_registries(self) -> None:
@@ -126,9 +145,7 @@ class TrafficTables:
         """Default report window: January two years before the route's last month, to
         its last month (a fixed rule over the data, so gaps and comparisons show)."""
         o, d = self.reference_route
-        last = self.product.where((F.col("AEROPORTO_DE_ORIGEM_SIGLA") == o)
-                                  & (F.col("AEROPORTO_DE_DESTINO_SIGLA") == d)) \
-            .agg(F.max("PERIODO").alias("P")).first()["P"]
+        last = self.route(o, d).agg(F.max("PERIODO").alias("P")).first()["P"]
         if last is None:
             last = self.product.agg(F.max("PERIODO").alias("P")).first()["P"]
         return last.replace(year=last.year - 2, month=1, day=1), last

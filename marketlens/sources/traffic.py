@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.schema import READ_COLUMNS, RECORD_NUMBER
 
@@ -16,6 +17,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def file_edition(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A short mark of an input table's files, which changes when one is added, removed or rewritten."""
+    files = read_table(spark, data_dir, name).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    row = files.select(F.xxhash64("*").alias("H")).agg(F.count("*").alias("N"), F.bit_xor("H").alias("H")).first()
+    return f"{row['N']}-{(row['H'] or 0) % 2**64:016x}"
+
+
 def require_columns(df: DataFrame, required: list[str], what: str) -> None:
     """Fail early, naming every missing column, instead of producing a partial table."""
     present = set(df.columns)
