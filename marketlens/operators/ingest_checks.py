@@ -19,19 +19,27 @@ def _distinct_airports(rows: DataFrame, alias: str = "AEROPORTOS") -> DataFrame:
         .agg(F.count_distinct("C").cast("bigint").alias(alias))
 
 
-def ingest_raw_summary(prepared: DataFrame) -> DataFrame:
-    """One-row profile of the typed records before grouping."""
-    main = prepared.agg(
-        F.count(F.lit(1)).alias("LINHAS"),
+def record_totals() -> list[F.Column]:
+    """Aggregates over typed records that grouping must keep: records, flags and measure totals."""
+    return [F.count(F.lit(1)).alias("LINHAS"), count_true("FLAG_UNIVERSO_MVP").alias("LINHAS_UNIVERSO_MVP"),
+            count_true("FLAG_COMBUSTIVEL_NEGATIVO").alias("LINHAS_COMBUSTIVEL_NEGATIVO"),
+            *[_exact_sum(m).alias(m) for m in MAIN_MEASURES]]
+
+
+def ingest_raw_summary(rows: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """One-row profile of the typed records before grouping.
+
+    With ``totals``, one row of :func:`record_totals`, ``rows`` may be the grouped records: they
+    have the same periods, companies, routes and airports.
+    """
+    main = rows.agg(
         F.min(PERIOD).alias("PERIODO_MIN"), F.max(PERIOD).alias("PERIODO_MAX"),
         count_distinct_with_null(COMPANY).alias("COMPANHIAS"),
         F.count_distinct(ROUTE).cast("bigint").alias("ROTAS"),
         F.count_distinct(ORIGIN_CODE).cast("bigint").alias("ORIGENS"),
-        F.count_distinct(DESTINATION_CODE).cast("bigint").alias("DESTINOS"),
-        count_true("FLAG_UNIVERSO_MVP").alias("LINHAS_UNIVERSO_MVP"),
-        count_true("FLAG_COMBUSTIVEL_NEGATIVO").alias("LINHAS_COMBUSTIVEL_NEGATIVO"),
-    )
-    return main.crossJoin(_distinct_airports(prepared)).select(
+        F.count_distinct(DESTINATION_CODE).cast("bigint").alias("DESTINOS"))
+    totals = rows.agg(*record_totals()[:3]) if totals is None else totals
+    return main.crossJoin(_distinct_airports(rows)).crossJoin(totals).select(
         "LINHAS", "PERIODO_MIN", "PERIODO_MAX", "COMPANHIAS", "ROTAS", "ORIGENS", "DESTINOS",
         "AEROPORTOS", "LINHAS_UNIVERSO_MVP", "LINHAS_COMBUSTIVEL_NEGATIVO")
 
@@ -72,7 +80,12 @@ def _exact_sum(c: str) -> F.Column:
 
 def reconciliation(prepared: DataFrame, processed: DataFrame) -> DataFrame:
     """Per main measure: exact totals before and after grouping and their difference."""
-    before = prepared.agg(*[_exact_sum(m).alias(f"B__{m}") for m in MAIN_MEASURES])
+    return reconcile_totals(prepared.agg(*[_exact_sum(m).alias(m) for m in MAIN_MEASURES]), processed)
+
+
+def reconcile_totals(totals: DataFrame, processed: DataFrame) -> DataFrame:
+    """As :func:`reconciliation`, from one row with the totals of the records."""
+    before = totals.select(*[F.col(m).alias(f"B__{m}") for m in MAIN_MEASURES])
     after = processed.agg(*[_exact_sum(m).alias(f"A__{m}") for m in MAIN_MEASURES])
     both = before.crossJoin(after)
     stacked = ", ".join(f"'{m}', `B__{m}`, `A__{m}`" for m in MAIN_MEASURES)
@@ -169,18 +182,24 @@ def fingerprint(table: DataFrame) -> DataFrame:
     overflow) are commutative, hence independent of row order and partitioning. The
     digest also covers the column names and types.
     """
+    return fingerprint_of(table, table.agg(*content_sums(table)))
+
+
+def content_sums(table: DataFrame) -> list[F.Column]:
+    """The aggregates that a fingerprint is made of."""
     parts = []
     for name in table.columns:
         c = F.col(f"`{name}`")
         parts += [c.isNull(), c]
-    h1 = F.xxhash64(*parts).cast("decimal(38,0)")
-    h2 = F.hash(*parts).cast("decimal(38,0)")
+    first = F.xxhash64(*parts)
+    hashes = {"S1": first, "S2": F.xxhash64(first, *reversed(parts))}
+    return [F.count(F.lit(1)).alias("LINHAS"),
+            *[F.coalesce(F.sum(h.cast("decimal(38,0)")), F.lit(0).cast("decimal(38,0)")).alias(k) for k, h in hashes.items()]]
+
+
+def fingerprint_of(table: DataFrame, sums: DataFrame) -> DataFrame:
+    """The fingerprint of a table from one row of its :func:`content_sums`."""
     schema_text = ";".join(f"{f.name}:{f.dataType.simpleString()}" for f in table.schema.fields)
-    sums = table.agg(
-        F.count(F.lit(1)).alias("LINHAS"),
-        F.coalesce(F.sum(h1), F.lit(0).cast("decimal(38,0)")).alias("S1"),
-        F.coalesce(F.sum(h2), F.lit(0).cast("decimal(38,0)")).alias("S2"),
-    )
     return sums.select(
         "LINHAS",
         F.sha2(F.concat_ws("|", F.lit(schema_text), F.col("LINHAS").cast("string"),

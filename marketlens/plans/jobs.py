@@ -7,7 +7,7 @@ with a content fingerprint taken before and after the run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import audit as aud
@@ -18,12 +18,14 @@ from marketlens.operators import report as rep
 from marketlens.operators import universe as uni
 from marketlens.operators import validation as val
 from marketlens.operators.metrics import series_calendar
+from marketlens.operators.prepare import prepare_traffic
 from marketlens.operators.routes import add_outlier_flag, aggregate_routes, outlier_thresholds, regroup_routes
 from marketlens.plans.tables import GateError, TrafficTables
-from marketlens.schema import DIMENSIONS, PERIOD, PROCESSED_COLUMNS
+from marketlens.schema import DIMENSIONS, PERIOD, PROCESSED_COLUMNS, READ_COLUMNS, RECORD_NUMBER
 from marketlens.session import ensure_checkpoint_dir
 from marketlens.sources.delimited import csv_lines, write_csv_file
 from marketlens.sources.tables import current_version, read_current, write_version
+from marketlens.sources.traffic import file_edition
 
 
 def _fingerprint(df: DataFrame) -> tuple:
@@ -38,28 +40,42 @@ def _root(out_root: str, name: str) -> str:
 def build_processed_routes(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
     """Raw extract -> processed monthly route × company table, with its gates.
 
-    The grain table is checkpointed to the shared checkpoint folder (lineage cut, so a
-    lost executor does not replay the raw scan), the outlier limits come from it, the
-    reconciliation gate must show zero differences, the table is written once as a new
-    version, side outputs are written beside it, and the extract's fingerprint must be
-    unchanged before the table is published.
+    The extract is read twice: once for its fingerprint, and once to group it. While it is grouped,
+    the same pass takes the totals of the records and the fingerprint of what was read, so the
+    gates need no scan of their own. Tasks that run again after an executor was lost are counted
+    again; totals that don't match are therefore taken anew before the job fails.
+
+    The grain table is checkpointed to the shared checkpoint folder, the reconciliation must show
+    zero differences, and the table is written once as a new version with its side outputs beside it.
     """
     t = TrafficTables(spark, data_dir)
-    before = _fingerprint(t.raw_all)
-    aggregated = aggregate_routes(t.prepared).checkpoint(eager=True)
+    before, edition = _fingerprint(t.raw_all), file_edition(spark, data_dir, "traffic_raw")
+    content, records = Observation(), Observation()
+    read = t.raw_all.observe(content, *chk.content_sums(t.raw_all)).select(RECORD_NUMBER, *READ_COLUMNS)
+    aggregated = aggregate_routes(prepare_traffic(read).observe(records, *chk.record_totals())).checkpoint(eager=True)
+
+    def taken(seen: Observation, aggregates: list, table: DataFrame) -> DataFrame:
+        if not before[0]:  # nothing is observed without rows
+            return table.agg(*aggregates)
+        return spark.createDataFrame([tuple(seen.get.values())], table.limit(0).agg(*aggregates).schema)
+
+    totals = taken(records, chk.record_totals(), t.prepared)
+    grouped = aggregated.agg(F.sum("QTD_REGISTROS_FONTE").alias("S")).first()["S"] or 0
     thresholds = outlier_thresholds(aggregated).cache()
     processed = add_outlier_flag(aggregated, thresholds).select(*PROCESSED_COLUMNS)
-    recon = chk.reconciliation(t.prepared, processed).cache()
-    bad = recon.where(F.col("DIFERENCA") != 0).collect()
-    records = processed.agg(F.sum("QTD_REGISTROS_FONTE").alias("S")).first()["S"] or 0
-    raw_count = t.raw.count()
-    if bad or records != raw_count:
-        raise GateError(f"reconciliation failed: {bad}, records {records} vs {raw_count}")
-    if _fingerprint(t.raw_all) != before:
+    recon = chk.reconcile_totals(totals, aggregated).cache()
+    if totals.first()["LINHAS"] != grouped or recon.where("DIFERENCA <> 0").count():
+        totals = t.prepared.agg(*chk.record_totals()).cache()
+        recon = chk.reconcile_totals(totals, aggregated).cache()
+        bad, count = recon.where("DIFERENCA <> 0").collect(), totals.first()["LINHAS"]
+        if bad or count != grouped:
+            raise GateError(f"reconciliation failed: {bad}, records {grouped} vs {count}")
+    grouped_from = chk.fingerprint_of(t.raw_all, taken(content, chk.content_sums(t.raw_all), t.raw_all)).first()
+    if (tuple(grouped_from) != before and _fingerprint(t.raw_all) != before) or file_edition(spark, data_dir, "traffic_raw") != edition:
         raise GateError("the traffic extract changed during the ingest job")
     path = write_version(processed, _root(out_root, "processed_routes"), sort_by=DIMENSIONS)
     write_version(thresholds, _root(out_root, "outlier_thresholds"))
-    write_version(chk.ingest_raw_summary(t.prepared), _root(out_root, "ingest_raw_summary"))
+    write_version(chk.ingest_raw_summary(aggregated, totals), _root(out_root, "ingest_raw_summary"))
     written = spark.read.parquet(path)
     write_version(chk.ingest_processed_summary(written), _root(out_root, "ingest_processed_summary"))
     write_version(recon, _root(out_root, "reconciliation"))
