@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import dimension as dim_ops
 from marketlens.operators import discovery as disc
+from marketlens.operators import editions
 from marketlens.operators import metrics as met
+from marketlens.operators import network as net
 from marketlens.operators import routes as rt
 from marketlens.operators import universe as uni
 from marketlens.plans.tables import TrafficTables
@@ -211,6 +213,18 @@ def route_month_panel(spark, data_dir) -> DataFrame:
     return met.route_month_panel(_t(spark, data_dir).product)
 
 
+def unserved_pairs(spark, data_dir) -> DataFrame:
+    return net.unserved_pairs(_t(spark, data_dir).product)
+
+
+def company_route_entries(spark, data_dir) -> DataFrame:
+    return net.company_route_entries(_t(spark, data_dir).product)
+
+
+def airport_rankings(spark, data_dir) -> DataFrame:
+    return net.airport_rankings(_t(spark, data_dir).product)
+
+
 # -- discovery ---------------------------------------------------------------------------
 
 def competition(spark, data_dir) -> DataFrame:
@@ -309,6 +323,10 @@ def reconciliation(spark, data_dir) -> DataFrame:
     return chk.reconciliation(t.prepared, t.processed)
 
 
+def merged_records(spark, data_dir) -> DataFrame:
+    return editions.merged_records(_t(spark, data_dir).prepared)
+
+
 def core_grain(spark, data_dir) -> DataFrame:
     return chk.core_grain(_t(spark, data_dir).processed)
 
