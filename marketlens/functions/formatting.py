@@ -67,11 +67,15 @@ def format_full_number(c: Column | str) -> Column:
 
 def plain_double_text(c: Column | str) -> Column:
     """Shortest digits of a double in plain notation ('1.5', '12345678.0', '0.001')."""
-    v = col_of(c)
-    as_decimal = v.try_cast("decimal(38,18)").cast("string")
-    trimmed = F.regexp_replace(as_decimal, r"0+$", "")
-    plain = F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
-    return F.coalesce(plain, v.cast("string"))
+    text = col_of(c).cast("double").cast("string")  # such as '1.2345678E7' from ten million on and below a thousandth
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    digits = F.regexp_replace(text, r"^-|[.]0(?=E)|[.](?=\d*E)|E.*", "")
+    exponent = F.regexp_extract(text, r"E(-?\d+)", 1).try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    whole = F.rpad(F.substring(digits, F.lit(1), exponent + 1), exponent + 1, "0")
+    rest = F.substring(digits, exponent + 2, F.length(digits))
+    large = F.concat(whole, F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    return F.when(exponent.isNull(), text).otherwise(F.concat(sign, F.when(exponent < 0, small).otherwise(large)))
 
 
 def csv_quote(text: Column) -> Column:

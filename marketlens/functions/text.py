@@ -90,4 +90,4 @@ def company_display_name(code: Column | str, name: Column | str) -> Column:
 def formula_safe(c: Column | str) -> Column:
     """Prefix an apostrophe to text a spreadsheet would read as a formula."""
     value = col_of(c)
-    return F.when(value.rlike(r"^\s*[=+@\-]"), F.concat(F.lit("'"), value)).otherwise(value)
+    return F.when(value.rlike(r"(?U)^\s*[=+@\-]"), F.concat(F.lit("'"), value)).otherwise(value)

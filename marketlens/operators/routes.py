@@ -102,14 +102,17 @@ def outlier_thresholds(aggregated: DataFrame, measures: list[str] = MAIN_MEASURE
 
 def approx_outlier_thresholds(aggregated: DataFrame, measures: list[str] = MAIN_MEASURES,
                               accuracy: int = APPROX_ACCURACY) -> DataFrame:
-    """Outlier limits from approximate quantiles (bounded memory, one pass, no count).
+    """Outlier limits from approximate quantiles (bounded memory, one pass after a count).
 
-    Each quantile's rank error is at most n / ``accuracy``; the maximum is exact.
+    Each quantile's rank error is at most n / ``accuracy``; the maximum is exact. The function in use
+    rounds positions its own way, so it is asked for the middle of the wanted position.
     """
-    qs = [float(q) for q in QUANTILES.values()]
+    counts = aggregated.agg(*[F.count(m).alias(m) for m in measures]).first()
     exprs = []
     for m in measures:
-        exprs.append(F.percentile_approx(F.col(m), qs, accuracy).alias(f"{m}__arr"))
+        n = max(1, counts[m])
+        at = [(2 * q.numerator * (n - 1) + q.denominator) // (2 * q.denominator) for q in QUANTILES.values()]
+        exprs.append(F.percentile_approx(F.col(m), [(k + 0.5) / n for k in at], accuracy).alias(f"{m}__arr"))
         exprs.append(F.max(m).alias(f"{m}__MAX"))
     one_row = aggregated.agg(*exprs)
     one_row = one_row.withColumns({

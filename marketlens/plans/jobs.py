@@ -88,6 +88,14 @@ def _fail_if_rows(df: DataFrame, what: str) -> None:
         raise GateError(f"{what}: {[tuple(r) for r in rows]}")
 
 
+def write_airport_dimension(dimension: DataFrame, out_root: str) -> DataFrame:
+    """Write the airport dimension and its coverage statistics; return the written dimension."""
+    path = write_version(dimension, _root(out_root, "airport_dimension"))
+    written = dimension.sparkSession.read.parquet(path)
+    write_version(dim_ops.dim_stats(written), _root(out_root, "dim_stats"))
+    return written
+
+
 def build_product(spark: SparkSession, data_dir: str, out_root: str,
                   expected: dict | None = None) -> DataFrame:
     """Processed table -> product (recommended domestic universe) and airport dimension.
@@ -115,8 +123,7 @@ def build_product(spark: SparkSession, data_dir: str, out_root: str,
     if _fingerprint(processed) != before:
         raise GateError("the processed table changed during the product build")
     # Readers see new versions only from here on, when every gate has passed.
-    write_version(dimension, _root(out_root, "airport_dimension"))
-    write_version(dim_ops.dim_stats(dimension), _root(out_root, "dim_stats"))
+    write_airport_dimension(dimension, out_root)
     write_version(uni.flag_matrix(flagged), _root(out_root, "flag_matrix"))
     write_version(uni.product_summary(product), _root(out_root, "product_summary"))
     return spark.read.parquet(write_version(product.orderBy(*DIMENSIONS), _root(out_root, "product")))

@@ -10,6 +10,7 @@ the route's last month to that month.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.operators import dimension as dim_ops
 from marketlens.operators import discovery as disc
@@ -20,7 +21,7 @@ from marketlens.operators import routes as rt
 from marketlens.operators import universe as uni
 from marketlens.plans.tables import TrafficTables
 from marketlens.sources import registries as reg
-from marketlens.sources.traffic import read_table
+from marketlens.sources.traffic import read_table, table_path
 from marketlens.operators import audit as aud
 from marketlens.operators import ingest_checks as chk
 from marketlens.operators import report as rep
@@ -265,8 +266,8 @@ def catalogue_all_windows(spark, data_dir) -> DataFrame:
     from marketlens.plans.jobs import write_window_catalogues
     root = scratch_path(spark, "catalogues")
     write_window_catalogues(disc.catalogue_all_windows(_t(spark, data_dir).product), root)
-    back = spark.read.parquet(root)
-    return back.select(*disc.catalogue_all_windows_columns())
+    keys = {c: F.col(c).cast("bigint") for c in ("ANO_JANELA", "MES_FINAL")}  # read back from folder names
+    return spark.read.parquet(root).withColumns(keys).select(*disc.catalogue_all_windows_columns())
 
 
 # -- airport dimension ---------------------------------------------------------------------
@@ -285,7 +286,7 @@ def registry_key_duplicates(spark, data_dir) -> DataFrame:
 
 
 def build_airport_dimension(spark, data_dir) -> DataFrame:
-    return _t(spark, data_dir).dimension
+    return jobs.write_airport_dimension(_t(spark, data_dir).dimension, scratch_path(spark, "airports"))
 
 
 def dim_stats(spark, data_dir) -> DataFrame:
@@ -532,11 +533,9 @@ def format_ptbr(spark, data_dir) -> DataFrame:
 
 def stream_route_month_totals(spark, data_dir) -> DataFrame:
     base = scratch_path(spark, "stream-totals")
-    return stream.stream_route_month_totals(spark, data_dir, f"{base}/checkpoint", f"{base}/table",
-                                            file_pattern="traffic_raw.parquet")
+    return stream.stream_route_month_totals(spark, table_path(data_dir, "traffic_raw"), f"{base}/checkpoint", f"{base}/table")
 
 
 def stream_record_quality(spark, data_dir) -> DataFrame:
     base = scratch_path(spark, "stream-quality")
-    return stream.stream_record_quality(spark, data_dir, f"{base}/checkpoint", f"{base}/table",
-                                        file_pattern="traffic_raw.parquet")
+    return stream.stream_record_quality(spark, table_path(data_dir, "traffic_raw"), f"{base}/checkpoint", f"{base}/table")

@@ -23,12 +23,15 @@ from marketlens.sources.tables import read_current, write_version
 RAW_SCHEMA = ", ".join([f"{RECORD_NUMBER} bigint"] + [f"`{c}` string" for c in RAW_TEXT_COLUMNS])
 
 
-def read_extract_stream(spark: SparkSession, landing: str, file_pattern: str | None = None,
-                        files_per_batch: int = 1) -> DataFrame:
-    reader = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
-    return reader.parquet(landing)
+def read_extract_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+    """Extract files of a landing folder, or a single file, as a stream.
+
+    Spark streams a plain path only if it is a folder. A pattern may match either, so the path is
+    written as one that matches itself.
+    """
+    landing = landing.rstrip("/")
+    return spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch) \
+        .parquet(f"{landing[:-1]}[{landing[-1]}]")
 
 
 def record_quality(prepared: DataFrame) -> DataFrame:
@@ -62,14 +65,14 @@ def _run_complete(aggregated: DataFrame, checkpoint: str, table_root: str, until
 
 
 def stream_route_month_totals(spark: SparkSession, landing: str, checkpoint: str, table_root: str,
-                              file_pattern: str | None = None, until_done: bool = True):
+                              until_done: bool = True):
     """Grain totals (as the batch grouping) kept up to date as extract files arrive."""
-    stream = prepare_traffic(read_extract_stream(spark, landing, file_pattern))
+    stream = prepare_traffic(read_extract_stream(spark, landing))
     return _run_complete(aggregate_routes(stream), checkpoint, table_root, until_done)
 
 
 def stream_record_quality(spark: SparkSession, landing: str, checkpoint: str, table_root: str,
-                          file_pattern: str | None = None, until_done: bool = True):
+                          until_done: bool = True):
     """Record-quality counts per month kept up to date as extract files arrive."""
-    stream = prepare_traffic(read_extract_stream(spark, landing, file_pattern))
+    stream = prepare_traffic(read_extract_stream(spark, landing))
     return _run_complete(record_quality(stream), checkpoint, table_root, until_done)
