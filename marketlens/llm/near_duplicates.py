@@ -188,6 +188,9 @@ def components(edges: DataFrame) -> DataFrame:
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Every ``doc_id`` with the least doc_id of its group (``group_id``) and the group's size.
 
+    ``content`` is a digest of the text, so that rows stay apart where an id is used twice, and
+    ``is_first`` tells the one text of each group that stays when copies go.
+
     Texts are in one group if a chain of similar pairs links them. A bucket of candidates is put in
     order by the bands that follow, which brings its most similar texts next to each other, and each
     is compared with the two before it. That joins many near copies without comparing all of them.
@@ -225,9 +228,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     roots = components(roots.select(F.col("content").alias("a"), F.col("root").alias("b")).unionByName(more))
 
     grouped = signed.join(roots, "content", "left").withColumn("root", F.coalesce("root", "content"))
-    ids = grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("group_id"), F.count("*").alias("group_size"))
+    row = F.struct("doc_id", "content")
+    ids = grouped.where("root is not null").groupBy("root").agg(F.min(row).alias("first"), F.count("*").alias("group_size"))
     return grouped.join(ids, "root", "left").select(
-        "doc_id", F.coalesce("group_id", "doc_id").alias("group_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"))
+        "doc_id", F.coalesce("first.doc_id", "doc_id").alias("group_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        "content", F.coalesce(row == F.col("first"), F.lit(True)).alias("is_first"))
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
