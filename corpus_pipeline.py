@@ -2,6 +2,11 @@
 
 Each stage takes and returns documents; the last one adds their ids. Stages are written as
 Parquet, so that a stage starts from finished files and a lost executor repeats little work.
+
+Documents need a ``doc_id`` and a ``text``; all other columns come through unchanged, whatever
+their names, but for ``n_chars``, which follows the text, and ``ids``, which the last stage adds.
+Null and empty texts are judged like texts without words. Rows that repeat an id and its text become
+one; different texts under one id are different documents.
 """
 
 from __future__ import annotations
@@ -19,32 +24,44 @@ from marketlens.llm.secrets import remove_secrets, starter_findings, train_filte
 from marketlens.session import scratch_path
 
 
+def own_columns_aside(docs: DataFrame) -> DataFrame:
+    """Keep only ``doc_id`` and ``text`` in sight of an operator, all other columns inside ``own``."""
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *[c for c in docs.columns if c not in ("doc_id", "text")]).alias("own"))
+
+
+def own_columns_back(result: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows of a result with the columns that the documents had."""
+    return result.select(*[c if c in ("doc_id", "text") else F.col(f"own.`{c}`") for c in docs.columns])
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    model = fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_quality(docs, model).where(F.col("score") >= GOOD_FROM).select(*docs.columns)
+    model = fit_quality(docs.select("doc_id", "text"), spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return own_columns_back(score_quality(own_columns_aside(docs), model).where(F.col("score") >= GOOD_FROM), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least doc_id of each group of near copies."""
-    copies = near_duplicate_groups(docs).where("doc_id <> group_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    """Keep the text with the least doc_id of each group of near copies."""
+    copies = near_duplicate_groups(docs.select("doc_id", "text")).where("not is_first").select("doc_id", "content").distinct()
+    marked = own_columns_aside(docs).withColumn("content", F.unhex(F.md5("text")))
+    first = marked.join(copies, ["doc_id", "content"], "left_anti")
+    return own_columns_back(first.dropDuplicates(["doc_id", "text"]), docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more is benchmark text."""
-    marked = overlap_columns(find_benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
-    return marked.where("not contaminated").select(*docs.columns)
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return own_columns_back(overlap_columns(find_benchmark_passages(own_columns_aside(docs), benchmark)).where("not contaminated"), docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials in the texts; no document is dropped."""
-    clean = remove_secrets(docs, train_filter(starter_findings(spark)))
-    return clean.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
+    clean = own_columns_back(remove_secrets(own_columns_aside(docs), train_filter(starter_findings(spark))), docs)
+    return clean.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else clean
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the SentencePiece ids of each text."""
+    """Add the SentencePiece ids of each text; a column that is already called ``ids`` is replaced."""
     return encode_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
 
 
