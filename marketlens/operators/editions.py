@@ -27,18 +27,41 @@ def merged_records(prepared: DataFrame) -> DataFrame:
         (F.col(RECORD_NUMBER) > F.col("IGUAL_DESDE")).alias("MEDIDAS_REPETIDAS"))
 
 
-def edition_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Route-company months that a new edition of the extract adds, withdraws or restates.
+def _compared(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
+    """Sums of both editions by key, in one pass: which edition has the key, and whether they differ.
 
-    Both editions are typed records. They are summed together in one pass with a null month, route
-    or company as a value of its own; neither edition is changed.
+    A null in a key is a value of its own; a null sum differs from any number.
     """
-    keys = [PERIOD, ROUTE, COMPANY]
     both = old.select(*keys, *MAIN_MEASURES, F.lit(False).alias("NOVA")).unionByName(
         new.select(*keys, *MAIN_MEASURES, F.lit(True).alias("NOVA")))
     now = F.col("NOVA")
     names = {f"{m}_{name}": F.sum(F.when(when, F.col(m))) for m in MAIN_MEASURES for name, when in (("ANTERIOR", ~now), ("ATUAL", now))}
     sums = both.groupBy(*keys).agg(F.bool_or(~now).alias("ANTES"), F.bool_or(now).alias("DEPOIS"), *[v.alias(k) for k, v in names.items()])
     differs = reduce(lambda a, b: a | b, [~F.col(f"{m}_ANTERIOR").eqNullSafe(F.col(f"{m}_ATUAL")) for m in MAIN_MEASURES])
-    kind = F.when(~F.col("ANTES"), "NOVO").when(~F.col("DEPOIS"), "RETIRADO").when(differs, "REVISTO")
-    return sums.withColumn("SITUACAO", kind).where("SITUACAO is not null").select(*keys, "SITUACAO", *names)
+    return sums.withColumn("DIFERE", differs)
+
+
+def edition_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Route-company months that a new edition of the extract adds, withdraws or restates.
+
+    Both editions are typed records; neither is changed.
+    """
+    keys = [PERIOD, ROUTE, COMPANY]
+    kind = F.when(~F.col("ANTES"), "NOVO").when(~F.col("DEPOIS"), "RETIRADO").when(F.col("DIFERE"), "REVISTO")
+    compared = _compared(old, new, keys).withColumn("SITUACAO", kind).where("SITUACAO is not null")
+    return compared.select(*keys, "SITUACAO", *[f"{m}_{name}" for m in MAIN_MEASURES for name in ("ANTERIOR", "ATUAL")])
+
+
+def route_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What a new product changes in the published figures of each route.
+
+    ``MESES_ALTERADOS`` counts the months that only one product has or whose sums differ; rows without
+    a readable month are a month of their own.
+    """
+    months = _compared(old, new, [ROUTE, PERIOD])
+    changed = ~F.col("ANTES") | ~F.col("DEPOIS") | F.col("DIFERE")
+    routes = months.groupBy(ROUTE).agg(
+        F.bool_or("ANTES").alias("ANTES"), F.bool_or("DEPOIS").alias("DEPOIS"), F.count_if(changed).alias("MESES_ALTERADOS"),
+        F.sum("PASSAGEIROS_PAGOS_ANTERIOR").alias("PASSAGEIROS_ANTERIOR"), F.sum("PASSAGEIROS_PAGOS_ATUAL").alias("PASSAGEIROS_ATUAL"))
+    kind = F.when(~F.col("ANTES"), "NOVA").when(~F.col("DEPOIS"), "RETIRADA").when(F.col("MESES_ALTERADOS") > 0, "REVISTA").otherwise("IGUAL")
+    return routes.select(ROUTE, kind.alias("SITUACAO"), "MESES_ALTERADOS", "PASSAGEIROS_ANTERIOR", "PASSAGEIROS_ATUAL")

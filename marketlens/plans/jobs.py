@@ -17,6 +17,7 @@ from marketlens.operators import ingest_checks as chk
 from marketlens.operators import report as rep
 from marketlens.operators import universe as uni
 from marketlens.operators import validation as val
+from marketlens.operators.companies import company_dimension
 from marketlens.operators.metrics import series_calendar
 from marketlens.operators.prepare import prepare_traffic
 from marketlens.operators.routes import add_outlier_flag, aggregate_routes, outlier_thresholds, regroup_routes
@@ -96,6 +97,11 @@ def write_airport_dimension(dimension: DataFrame, out_root: str) -> DataFrame:
     return written
 
 
+def write_company_dimension(processed: DataFrame, out_root: str) -> DataFrame:
+    """Write the company dimension of a processed table; return the written one."""
+    return processed.sparkSession.read.parquet(write_version(company_dimension(processed), _root(out_root, "company_dimension")))
+
+
 def build_product(spark: SparkSession, data_dir: str, out_root: str,
                   expected: dict | None = None) -> DataFrame:
     """Processed table -> product (recommended domestic universe) and airport dimension.

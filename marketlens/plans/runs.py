@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.operators import connections as con
 from marketlens.operators import dimension as dim_ops
 from marketlens.operators import discovery as disc
 from marketlens.operators import editions
 from marketlens.operators import metrics as met
 from marketlens.operators import network as net
+from marketlens.operators import trends
 from marketlens.operators import routes as rt
 from marketlens.operators import universe as uni
 from marketlens.plans.tables import TrafficTables
@@ -226,6 +228,33 @@ def airport_rankings(spark, data_dir) -> DataFrame:
     return net.airport_rankings(_t(spark, data_dir).product)
 
 
+def hub_closure_impact(spark, data_dir) -> DataFrame:
+    return con.hub_closure_impact(_t(spark, data_dir).product)
+
+
+def catchment_competition(spark, data_dir) -> DataFrame:
+    t = _t(spark, data_dir)
+    return con.catchment_competition(t.product, t.dimension)
+
+
+# -- trends ------------------------------------------------------------------------------
+
+def route_seasonality(spark, data_dir) -> DataFrame:
+    return trends.route_seasonality(_t(spark, data_dir).product)
+
+
+def growth_drivers(spark, data_dir) -> DataFrame:
+    return trends.growth_drivers(_t(spark, data_dir).product)
+
+
+def route_history_outliers(spark, data_dir) -> DataFrame:
+    return trends.route_history_outliers(_t(spark, data_dir).product)
+
+
+def company_fuel_efficiency(spark, data_dir) -> DataFrame:
+    return trends.company_fuel_efficiency(_t(spark, data_dir).product)
+
+
 # -- discovery ---------------------------------------------------------------------------
 
 def competition(spark, data_dir) -> DataFrame:
@@ -483,6 +512,10 @@ def build_product(spark, data_dir) -> DataFrame:
     return jobs.build_product(spark, data_dir, scratch_path(spark, "product"))
 
 
+def build_company_dimension(spark, data_dir) -> DataFrame:
+    return jobs.write_company_dimension(_t(spark, data_dir).processed, scratch_path(spark, "companies"))
+
+
 def route_report(spark, data_dir) -> DataFrame:
     t = _t(spark, data_dir)
     o, d = t.reference_route
