@@ -18,8 +18,12 @@ _BASE = 0x9E3779B97F4A7C15
 
 
 def folding(separators: bytes) -> np.ndarray:
-    """Byte table for :func:`hash_words`: A-Z lower-cased, ``separators`` to 0."""
+    """Byte table for :func:`hash_words`: A-Z lower-cased, ``separators`` to 0.
+
+    A zero byte that separates nothing becomes 255, which no UTF-8 text holds.
+    """
     table = np.arange(256, dtype=np.uint8)
+    table[0] = 255
     table[65:91] += 32
     table[list(separators)] = 0
     return table
@@ -28,7 +32,7 @@ def folding(separators: bytes) -> np.ndarray:
 # Words of letters and digits, where every byte outside ASCII counts as a letter.
 LETTERS_AND_DIGITS = folding(bytes(b for b in range(128) if not chr(b).isalnum()))
 # Everything between ASCII white space.
-BETWEEN_SPACES = folding(b"\x00 \t\n\v\f\r")
+BETWEEN_SPACES = folding(b" \t\n\v\f\r")
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
