@@ -1,9 +1,10 @@
 """Finds credentials in documents and tells them from harmless strings of the same look.
 
 A pattern finds all candidates: whatever is assigned to a word such as password, logins in
-addresses, and long keys anywhere. A random forest then judges each by its length, how its
-characters alternate, how much of it is made of dictionary words, whether it sits in a path
-or address, and the words next to it. Everything runs as built-in Spark functions.
+addresses, private-key blocks, signed web tokens, and long keys anywhere. A random forest then
+judges each by its length, how its characters alternate, how much of it is made of dictionary
+words, whether it begins as a service's keys do, whether it sits in a path or address, and the
+words next to it. Everything runs as built-in Spark functions.
 """
 
 from __future__ import annotations
@@ -31,7 +32,13 @@ ASSIGNED = (rf"(?<=[=:]\s{{0,3}}\"){_NAMED}\")[^\"\r\n]+(?=\")|(?<=[=:]\s{{0,3}}
 LOGIN = r"(?<=:)(?<=://[^\s/:@]{0,64}:)[^\s/\"'<>]+(?=@)"
 # A run of 16 characters or more that keys are made of, with a digit among them; = only ends it.
 LONG_KEY = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+/-]{16,}(?:={1,2}(?![A-Za-z0-9_+/=\"'-]))?"
-CANDIDATE = f"{ASSIGNED}|{LOGIN}|{LONG_KEY}"
+# A private key from its first to its last line, also with line breaks written as \n.
+KEY_BLOCK = r"-----BEGIN [A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?-----[A-Za-z0-9+/=:,.()\s\\-]*?-----END [A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?-----"
+# A signed web token: three parts with dots between, the first of which is encoded JSON.
+WEB_TOKEN = r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"
+CANDIDATE = f"{KEY_BLOCK}|{ASSIGNED}|{LOGIN}|{WEB_TOKEN}|{LONG_KEY}"
+# How keys begin that services mark as theirs, so that they are known without a name beside them.
+ISSUED = "AKIA|ASIA|gh[opsur]_|github_pat_|glpat-|xox[abeoprs]-|[rs]k_live_|AIza|npm_|hf_|eyJ|-----BEGIN "
 # Secrets of this length are masked wherever they stand in a text, shorter ones only where they were found.
 UNMISTAKABLE = 16
 HARMLESS_WORDS = "sha1|sha256|md5|digest|checksum|commit|revision|uuid|guid|id|card|phone|tel|isbn|order|invoice|build|etag"
@@ -46,6 +53,7 @@ FEATURES = {
     "assigned": "double(before rlike '[=:]\\\\s*[\"\\']?$')",
     "quoted": "double(before rlike '[\"\\']$')",
     "login": "double(before rlike '://[^\\\\s/:@]*:$' and after rlike '^@')",
+    "issued": f"double(candidate rlike '^({ISSUED})')",
     "letters": "double(candidate rlike '^[A-Za-z]+$')",
     "sentence": "double(candidate rlike '^[A-Za-z]+$' and before rlike '\\\\s$' and after rlike '^[.,;:]? +[A-Za-z]')",
     "placeholder": "double(candidate rlike '^[$<{%*(]|[(\\\\[].*[)\\\\]]|^(?i:none|null|true|false|str|string|required|optional)$')",
@@ -104,7 +112,24 @@ def starter_findings(spark: SparkSession, rows: int = 12000) -> DataFrame:
     typed = F.concat(F.initcap(F.substr(letters, F.lit(1), some + 3)), F.substring("digits", 9, 2), pick(["&", "!", "#", "$", "", "?x"], 9))
     common = pick(["see", "the", "your", "must", "it", "please", "never", "changed", "use", "a", "and", "keep"], 10)
     blank = pick(["${PASSWORD}", "<password>", "{token}", "None", "null", "str", "required", "get_secret()", "os.environ[0]", "********"], 11)
+    marked = F.concat(pick(["ghp_", "gho_", "glpat-", "xoxb-", "sk_live_", "npm_", "hf_", "AIza"], 21), "mixed")
+    access_id = F.concat(pick(["AKIA", "ASIA"], 22), F.upper(F.substring(F.translate("short", "01389", "ghxyz"), 1, 16)))
+    web_token = F.concat(F.lit("eyJ"), "short", F.lit("."), "mixed", F.lit("."), letters)
+    block = F.concat(F.lit("-----BEGIN PRIVATE KEY-----\n"), F.repeat("mixed", 9), F.lit("\n-----END PRIVATE KEY-----"))
+    header = pick(["Authorization: Bearer ", "authorization: bearer ", "-H 'Authorization: Bearer ", "Bearer "], 23)
+    end = pick([" ", "\n", ".", ", and", ""], 24)
+    # Names of files, pages and parts: words of any language with dates and numbers between them.
+    parts = [F.substring(letters, 1 + 5 * i, 4 + i) for i in range(3)] + [F.lit("2024"), F.substring("digits", 12, 2)]
+    slug = F.concat_ws("-", parts[0], parts[3], parts[4], parts[1])
+    file_name = F.concat_ws("_", word, parts[3], parts[2], F.concat(F.lit("v"), parts[4]), parts[0])
+    page = F.concat(pick(["com/", "org/a/", "posts/", "static/", "11/", "../lib/"], 25), F.concat_ws("/", word, parts[3], parts[4], parts[1]))
+    model = F.concat(F.upper(parts[2]), F.substring("digits", 9, 4), F.lit("-"), F.upper(parts[1]), F.substring("digits", 3, 3))
+    lookalikes = [(slug, prose, end), (file_name, prose, pick([".pdf", ".txt ", " "], 26)), (page, pick(["https://example.", "see example.", "", "python3."], 27), end),
+                  (model, prose, end), (F.concat(F.lit("com/a/"), F.col("hex")), F.lit("https://example."), pick([".js", "/x", " "], 28)),
+                  (F.concat(word, F.lit("/"), slug), prose, pick([".jpg", " ", ""], 29)), (F.upper(F.substring("short", 1, 20)), prose, end)]
     kinds = [  # candidate, before, after, label
+        *[(*lookalike, 0) for lookalike in lookalikes],
+        *[(key, prose, end, 1) for key in (marked, access_id, web_token, block)], ("hex", header, end, 1), ("mixed", header, end, 1),
         ("hex", F.concat(prose, name, sign), F.lit('" '), 1), ("mixed", F.concat(prose, name, sign), F.lit('"\n'), 1),
         ("short", F.concat(name, sign), F.lit("' "), 1), (F.upper("hex"), F.concat(prose, name, sign), F.lit('"!! '), 1),
         ("digits", prose, F.lit(" "), 0), ("digits", F.concat(F.lit("card "), sign), F.lit(" "), 0),
