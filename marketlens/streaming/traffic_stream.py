@@ -1,36 +1,41 @@
 """Continuously maintained grain totals and quality counts over arriving extract files.
 
-Extract files dropped into a landing folder are read as a stream, typed like the batch
-job and aggregated with Spark's state store. The aggregation keys have no event-time
-watermark on purpose: late records for old months must still update their month, and
-nothing is dropped for lateness. Every micro-batch writes the complete result as a new
-table version, so the table is replaced in place and readers always see a whole
-result; the checkpoint makes a restarted query continue without losing or counting a
-record twice.
+Extract files dropped into a landing folder are read as a stream and typed like the batch
+job. Every micro-batch keeps the totals of its own records beside the checkpoint, so its work
+grows with what arrived and not with all that came before. The table is the sum of the kept
+totals: late records for old months update their month, and nothing is dropped for lateness.
+It is replaced as a whole, so readers never see a part of a result.
+
+The checkpoint makes a restarted query continue where it stopped. A batch that runs again gives
+a newer version of its totals, of which only the newest counts, so no record is lost or counted twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from itertools import count, takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import count_true
 from marketlens.operators.prepare import prepare_traffic
-from marketlens.operators.routes import aggregate_routes
+from marketlens.operators.routes import aggregate_routes, regroup_routes
 from marketlens.schema import DESTINATION_CODE, ORIGIN_CODE, PERIOD, RAW_TEXT_COLUMNS, RECORD_NUMBER
-from marketlens.sources.tables import read_current, write_version
+from marketlens.sources.tables import current_version, read_current, write_version
 
 RAW_SCHEMA = ", ".join([f"{RECORD_NUMBER} bigint"] + [f"`{c}` string" for c in RAW_TEXT_COLUMNS])
 
 
-def read_extract_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def read_extract_stream(spark: SparkSession, landing: str, bytes_per_batch: int = 2**30) -> DataFrame:
     """Extract files of a landing folder, or a single file, as a stream.
 
     Spark streams a plain path only if it is a folder. A pattern may match either, so the path is
-    written as one that matches itself.
+    written as one that matches itself. A batch takes files up to a size, at least one, so that many
+    small files don't become as many batches.
     """
     landing = landing.rstrip("/")
-    return spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch) \
+    return spark.readStream.schema(RAW_SCHEMA).option("maxBytesPerTrigger", bytes_per_batch) \
         .parquet(f"{landing[:-1]}[{landing[-1]}]")
 
 
@@ -47,19 +52,37 @@ def record_quality(prepared: DataFrame) -> DataFrame:
     )
 
 
-def _run_complete(aggregated: DataFrame, checkpoint: str, table_root: str, until_done: bool) -> DataFrame:
-    spark = aggregated.sparkSession
+def add_record_quality(counts: DataFrame) -> DataFrame:
+    """Merge counts of several batches into one row per month."""
+    return counts.groupBy(PERIOD).agg(*[F.sum(c).alias(c) for c in counts.columns if c != PERIOD])
+
+
+def _keep_totals(prepared: DataFrame, total: Callable, merge: Callable, checkpoint: str, table_root: str, until_done: bool):
+    """Run a stream whose table is the merged totals of its batches.
+
+    The table is replaced when all files that are there have been read, or after every batch of a
+    stream that goes on.
+    """
+    spark, kept = prepared.sparkSession, f"{checkpoint.rstrip('/')}/totals"
+
+    def replace_table() -> None:
+        batches = list(takewhile(bool, (current_version(spark, f"{kept}/{i}") for i in count())))
+        if batches:
+            write_version(merge(spark.read.parquet(*batches)), table_root)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch, table_root)
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and current_version(spark, f"{kept}/{batch_id - 1}") is None:
+            raise ValueError(f"{checkpoint}: the totals of batch {batch_id - 1} are missing")
+        write_version(total(batch), f"{kept}/{batch_id}")
+        if not until_done:
+            replace_table()
 
-    query = (aggregated.writeStream.outputMode("complete")
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(publish))
+    query = prepared.writeStream.option("checkpointLocation", checkpoint).foreachBatch(keep)
     query = query.trigger(availableNow=True) if until_done else query.trigger(processingTime="30 seconds")
     handle = query.start()
     if until_done:
         handle.awaitTermination()
+        replace_table()
         return read_current(spark, table_root)
     return handle
 
@@ -68,11 +91,11 @@ def stream_route_month_totals(spark: SparkSession, landing: str, checkpoint: str
                               until_done: bool = True):
     """Grain totals (as the batch grouping) kept up to date as extract files arrive."""
     stream = prepare_traffic(read_extract_stream(spark, landing))
-    return _run_complete(aggregate_routes(stream), checkpoint, table_root, until_done)
+    return _keep_totals(stream, aggregate_routes, regroup_routes, checkpoint, table_root, until_done)
 
 
 def stream_record_quality(spark: SparkSession, landing: str, checkpoint: str, table_root: str,
                           until_done: bool = True):
     """Record-quality counts per month kept up to date as extract files arrive."""
     stream = prepare_traffic(read_extract_stream(spark, landing))
-    return _run_complete(record_quality(stream), checkpoint, table_root, until_done)
+    return _keep_totals(stream, record_quality, add_record_quality, checkpoint, table_root, until_done)

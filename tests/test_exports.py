@@ -12,6 +12,7 @@ from marketlens.functions.text import formula_safe
 from marketlens.operators.routes import approx_outlier_thresholds
 from marketlens.plans import runs
 from marketlens.schema import MAIN_MEASURES
+from marketlens.streaming import traffic_stream
 
 
 def test_doubles_keep_all_their_digits(spark):
@@ -42,6 +43,12 @@ def test_streams_read_folders_of_files(spark, sf0001, tmp_path, stream):
     assert rows.exceptAll(expected).count() == 0
 
 
+def test_a_stream_writes_its_table_once_for_many_files(spark, sf0001, tmp_path):
+    spark.read.parquet(f"{sf0001}/traffic_raw.parquet").repartition(3).write.parquet(f"{tmp_path}/landing")
+    traffic_stream.stream_route_month_totals(spark, f"{tmp_path}/landing", f"{tmp_path}/checkpoint", f"{tmp_path}/table")
+    assert len(list((tmp_path / "table").glob("version=*"))) == 1
+
+
 def test_window_keys_are_whole_numbers_of_one_type(spark, sf0001):
     windows = runs.catalogue_all_windows(spark, sf0001)
     assert [windows.schema[c].dataType.simpleString() for c in ("ANO_JANELA", "MES_FINAL", "FIM")] == ["bigint", "bigint", "date"]
