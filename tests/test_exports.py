@@ -49,6 +49,19 @@ def test_a_stream_writes_its_table_once_for_many_files(spark, sf0001, tmp_path):
     assert len(list((tmp_path / "table").glob("version=*"))) == 1
 
 
+@pytest.mark.parametrize("name", ["stream_record_quality", "stream_route_month_totals"])
+def test_a_stream_goes_on_with_the_records_that_are_new(spark, sf0001, tmp_path, name):
+    records, kept = spark.read.parquet(f"{sf0001}/traffic_raw.parquet"), []
+    for i in (0, 1):
+        records.where(f"LINHA_DADOS % 3 {'=' if i else '<>'} 0").coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
+        rows = getattr(traffic_stream, name)(spark, f"{tmp_path}/landing", f"{tmp_path}/checkpoint", f"{tmp_path}/table")
+        totals = spark.read.parquet(f"{tmp_path}/checkpoint/totals/{i}")
+        kept.append(totals.agg(F.sum("REGISTROS" if "REGISTROS" in totals.columns else "QTD_REGISTROS_FONTE")).first()[0])
+    assert kept == [records.where(f"LINHA_DADOS % 3 {sign} 0").count() for sign in ("<>", "=")]
+    expected = getattr(runs, name)(spark, sf0001)
+    assert rows.dtypes == expected.dtypes and rows.count() == expected.count() and rows.exceptAll(expected).count() == 0
+
+
 def test_window_keys_are_whole_numbers_of_one_type(spark, sf0001):
     windows = runs.catalogue_all_windows(spark, sf0001)
     assert [windows.schema[c].dataType.simpleString() for c in ("ANO_JANELA", "MES_FINAL", "FIM")] == ["bigint", "bigint", "date"]
