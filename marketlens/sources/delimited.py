@@ -86,6 +86,17 @@ def numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         F.ltrim("value", F.lit(BOM)).alias("value"), (F.col("_LINES_BEFORE") + F.col("_LINE") - 1).alias("LINHA"))
 
 
+def first_lines(spark: SparkSession, paths: str | list[str], n: int) -> DataFrame:
+    """The first n of the :func:`numbered_lines`, found without counting and numbering all others.
+
+    Ids grow along the lines of a part, so every task can tell its first n and only those are compared.
+    """
+    lines = _text_lines(spark, paths).withColumn("_ID", F.monotonically_increasing_id())
+    order = [*_PART, "_ID"]
+    return lines.orderBy(*order).limit(n).select(
+        F.ltrim("value", F.lit(BOM)).alias("value"), (F.row_number().over(Window.orderBy(*order)) - 1).cast("bigint").alias("LINHA"))
+
+
 def read_records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Records of one or more delimited files, numbered 0, 1, 2, ... (``REGISTRO``), as text (``value``).
 

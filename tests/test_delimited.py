@@ -9,7 +9,7 @@ import random
 import pytest
 
 from marketlens.operators.audit import audit_inferred_types, audit_numeric, audit_numeric_text
-from marketlens.sources.delimited import BOM, line_count, numbered_lines, read_published_extract
+from marketlens.sources.delimited import BOM, first_lines, line_count, numbered_lines, read_published_extract
 
 # Made-up fields that a careless reader splits, joins or trims.
 FIELDS = ["x", "", " padded ", "a;b", 'a "quote"', "two\nlines", "\n", "é\r\nw\n\n\nz", '"\n"', "long " * 30]
@@ -89,3 +89,12 @@ def test_number_profile(spark):
     assert {r.COLUNA: tuple(r)[1:] for r in audit_numeric(table, ["a", "b"]).collect()} == {
         "a": (3, 3, 100.0, 1, -30.0, 1234.5), "b": (4, 1, 25.0, 1, -2.0, -2.0)}
     assert {tuple(r) for r in audit_numeric_text(table, ["a", "b"]).collect()} == {("a", True, 1, 2), ("b", False, 0, 0)}
+
+
+def test_first_lines_are_those_of_the_first_files(spark, tmp_path):
+    for i in range(12):
+        (tmp_path / f"{i:02}.csv").write_text(f"{BOM if i == 0 else ''}{i}a\n{i}b\n" + f"{i}c\n" * 9 * i)
+    lines = first_lines(spark, str(tmp_path), 16)
+    expected = numbered_lines(spark, str(tmp_path)).where("LINHA < 16")
+    assert lines.count() == 16 and lines.dtypes == expected.dtypes
+    assert lines.orderBy("LINHA").collect() == expected.orderBy("LINHA").collect()
