@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.text import record_digest
 from marketlens.schema import COMPANY, DIMENSIONS, MAIN_MEASURES, PERIOD, RECORD_NUMBER, ROUTE, SUMMED_MEASURES
 
 
@@ -15,9 +16,10 @@ def merged_records(prepared: DataFrame) -> DataFrame:
 
     ``MEDIDAS_REPETIDAS`` tells a record that an earlier one of the group has word for word in its
     measures from one that restates them. Groups are first reduced to their distinct measures, so a
-    record repeated a million times is one row there and no task has to hold a group.
+    record repeated a million times is one row there and no task has to hold a group. A digest stands
+    for the 20 columns of the key, which would else be shuffled several times.
     """
-    key, measures = F.struct(*DIMENSIONS).alias("CHAVE"), F.struct(*SUMMED_MEASURES).alias("MEDIDAS")
+    key, measures = record_digest(DIMENSIONS).alias("CHAVE"), F.struct(*SUMMED_MEASURES).alias("MEDIDAS")
     records = prepared.select(RECORD_NUMBER, "PASSAGEIROS_PAGOS", key, measures)
     alike = records.groupBy("CHAVE", "MEDIDAS").agg(F.min(RECORD_NUMBER).alias("IGUAL_DESDE"), F.count("*").alias("N"))
     groups = alike.groupBy("CHAVE").agg(F.min("IGUAL_DESDE").alias("PRIMEIRA_LINHA"), F.sum("N").alias("REGISTROS_NO_GRUPO")) \
