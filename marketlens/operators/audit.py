@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import count_true, parse_profile_number
-from marketlens.functions.text import clean_text, is_blank, strip_unicode
+from marketlens.functions.text import clean_text, is_blank, record_digest, strip_unicode
 from marketlens.schema import RAW_TEXT_COLUMNS, RECORD_NUMBER
 
 REPLACEMENT_CHAR = "�"
@@ -171,9 +171,12 @@ def audit_name_conflicts(raw: DataFrame, pairs=NAME_PAIRS, top: int = CONFLICTS_
 
 
 def audit_duplicates(raw: DataFrame, columns: list[str] = RAW_TEXT_COLUMNS) -> DataFrame:
-    """Records repeating another record's exact content (the record number ignored)."""
+    """Records repeating another record's exact content (the record number ignored).
+
+    Records are compared by digests, so tasks hold and send 32 bytes of each instead of all its texts.
+    """
     total = raw.agg(F.count(F.lit(1)).alias("LINHAS"))
-    distinct = raw.select(*columns).distinct().agg(F.count(F.lit(1)).alias("LINHAS_DISTINTAS"))
+    distinct = raw.select(record_digest(columns).alias("REGISTRO")).distinct().agg(F.count(F.lit(1)).alias("LINHAS_DISTINTAS"))
     return total.crossJoin(distinct).withColumn(
         "DUPLICADAS", (F.col("LINHAS") - F.col("LINHAS_DISTINTAS")).cast("bigint"))
 

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.formatting import format_compact, format_integer, format_month, format_percent
 from marketlens.functions.numbers import growth_percent, parse_decimal_comma, parse_integer, safe_ratio
-from marketlens.functions.text import clean_text, company_display_name, title_case
+from marketlens.functions.text import clean_text, company_display_name, record_digest, title_case
+from marketlens.operators import audit as aud
 from marketlens.operators import discovery as disc
 from marketlens.operators import metrics as met
+from marketlens.operators.editions import merged_records
 from marketlens.operators.ingest_checks import fingerprint
 from marketlens.operators.prepare import prepare_traffic
 from marketlens.operators.routes import aggregate_routes, outlier_thresholds
@@ -233,3 +235,27 @@ def test_fingerprint_ignores_order_and_sees_changes(spark):
     swapped = spark.createDataFrame([(1, None, "a"), (2, None, "b"), (2, None, "b")], "k long, x string, y string")
     assert fingerprint(swapped).first().IMPRESSAO != fp.IMPRESSAO
     assert fingerprint(df.withColumnRenamed("y", "z")).first().IMPRESSAO != fp.IMPRESSAO
+
+
+def shuffled_by(table) -> list[str]:
+    """What the plan of a table deals rows out by, one text for each shuffle."""
+    return [line for line in table._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line]
+
+
+def test_repeated_records_are_found_by_digest(spark):
+    rows = raw_rows(spark, [{}, {}, {"UNKNOWN": 1}, {"ASK": ""}, {"ASK": "1", "RPK": "2"}, {"ASK": "12", "RPK": ""}, {"ASK": "12"}])
+    counts = aud.audit_duplicates(rows)
+    assert tuple(counts.first()) == (7, 5, 2)
+    assert not any("EMPRESA_NOME" in keys for keys in shuffled_by(counts))
+
+
+def test_digests_tell_texts_with_the_same_joined_form_apart(spark):
+    pairs = [("a", "b"), ("ab", ""), ("", "ab"), ("ab", None), (None, "ab"), (None, None), ("", ""), ("1:a", None), ("a1:", "b"), ("-", None), ("é", "b")]
+    table = spark.createDataFrame(pairs, "a string, b string").select(record_digest(["a", "b"]).alias("d"))
+    assert table.distinct().count() == len(pairs) and {len(r.d) for r in table.collect()} == {32}
+
+
+def test_merged_records_are_shuffled_without_their_key_columns(spark):
+    merged = merged_records(prepare_traffic(raw_rows(spark, [{"ASK": "1"}, {"ASK": "1"}, {"ASK": "2"}, {"ANO": "2023"}])))
+    assert {tuple(r) for r in merged.collect()} == {(1, 1, 3, None, False), (2, 1, 3, None, True), (3, 1, 3, None, False)}
+    assert not any("EMPRESA_NOME" in keys for keys in shuffled_by(merged))
