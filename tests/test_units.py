@@ -77,6 +77,13 @@ def test_aggregation_keeps_missing_as_null(spark):
     assert r.COMBUSTIVEL_NEGATIVO_MIN == -5
 
 
+def test_records_are_dealt_out_before_they_are_grouped(spark):
+    grouped = aggregate_routes(prepare_traffic(raw_rows(spark, [{"ASK": "1"}, {"ASK": "2"}, {"ANO": "2023"}])))
+    plan = grouped._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
+    assert sorted(r.QTD_REGISTROS_FONTE for r in grouped.collect()) == [1, 2]
+
+
 @pytest.mark.parametrize("n,stat,expected", [(11, "Q1", 3), (5, "Q3", 3), (51, "P99", 50), (1, "Q1", 0)])
 def test_quantiles_round_half_positions_up(spark, n, stat, expected):
     rows = spark.range(n).select(F.col("id").alias("ASK"), F.lit(None).cast("bigint").alias("RPK"))
