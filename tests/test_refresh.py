@@ -32,3 +32,9 @@ def test_load_keeps_stored_records_without_a_month(spark, sf0001):
     merged = incremental_month_load(add_outlier_flag(grouped, outlier_thresholds(grouped)), new)
     assert records(merged.where("PERIODO is null")) == undated + 1
     assert records(merged) == prepared.count() + 1
+
+
+def test_grouped_rows_are_read_from_files_by_later_steps(spark, sf0001):
+    tables = TrafficTables(spark, sf0001)
+    assert all(f.endswith(".parquet") and "grouped-routes" in f for f in tables.aggregated.inputFiles()) and tables.aggregated.inputFiles()
+    assert records(tables.aggregated) == tables.raw.count()
