@@ -23,7 +23,7 @@ from marketlens.operators.prepare import prepare_traffic
 from marketlens.operators.routes import add_outlier_flag, aggregate_routes, outlier_thresholds, regroup_routes
 from marketlens.plans.tables import GateError, TrafficTables
 from marketlens.schema import DIMENSIONS, PERIOD, PROCESSED_COLUMNS, READ_COLUMNS, RECORD_NUMBER
-from marketlens.session import ensure_checkpoint_dir
+from marketlens.session import ensure_checkpoint_dir, store_once
 from marketlens.sources.delimited import csv_lines, write_csv_file
 from marketlens.sources.tables import current_version, read_current, write_version
 from marketlens.sources.traffic import file_edition
@@ -46,14 +46,14 @@ def build_processed_routes(spark: SparkSession, data_dir: str, out_root: str) ->
     gates need no scan of their own. Tasks that run again after an executor was lost are counted
     again; totals that don't match are therefore taken anew before the job fails.
 
-    The grain table is checkpointed to the shared checkpoint folder, the reconciliation must show
+    The grain table is stored in the shared checkpoint folder, the reconciliation must show
     zero differences, and the table is written once as a new version with its side outputs beside it.
     """
     t = TrafficTables(spark, data_dir)
     before, edition = _fingerprint(t.raw_all), file_edition(spark, data_dir, "traffic_raw")
     content, records = Observation(), Observation()
     read = t.raw_all.observe(content, *chk.content_sums(t.raw_all)).select(RECORD_NUMBER, *READ_COLUMNS)
-    aggregated = aggregate_routes(prepare_traffic(read).observe(records, *chk.record_totals())).checkpoint(eager=True)
+    aggregated = store_once(aggregate_routes(prepare_traffic(read).observe(records, *chk.record_totals())), "grouped-routes")
 
     def taken(seen: Observation, aggregates: list, table: DataFrame) -> DataFrame:
         if not before[0]:  # nothing is observed without rows
