@@ -237,11 +237,11 @@ def incremental_month_load(processed: DataFrame, new_prepared: DataFrame) -> Dat
     Months present in the new extract replace the stored months; other months are kept.
     Records without a readable month restate nothing: stored ones stay, and new ones are
     added to them. The outlier flag is recomputed over the merged grain because its limits
-    depend on the whole table.
+    depend on the whole table; the grain is stored first, as the limits read it several times.
     """
     new = aggregate_routes(new_prepared)
     restated = new_prepared.where(F.col(PERIOD).isNotNull()).select(PERIOD).distinct()
     kept = processed.select(*new.columns).join(restated, PERIOD, "left_anti").select(*new.columns)
-    both = kept.unionByName(new)
+    both = store_once(kept.unionByName(new), "merged-months")
     merged = both.where(F.col(PERIOD).isNotNull()).unionByName(regroup_routes(both.where(F.col(PERIOD).isNull())))
     return add_outlier_flag(merged, outlier_thresholds(merged))

@@ -38,3 +38,17 @@ def test_grouped_rows_are_read_from_files_by_later_steps(spark, sf0001):
     tables = TrafficTables(spark, sf0001)
     assert all(f.endswith(".parquet") and "grouped-routes" in f for f in tables.aggregated.inputFiles()) and tables.aggregated.inputFiles()
     assert records(tables.aggregated) == tables.raw.count()
+
+
+def test_a_load_groups_each_record_once(spark, sf0001):
+    prepared = prepare_traffic(spark.read.parquet(f"{sf0001}/traffic_raw.parquet"))
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    stored = add_outlier_flag(grouped := aggregate_routes(prepared), outlier_thresholds(grouped)).localCheckpoint()
+    merged = incremental_month_load(stored.mapInArrow(counted, stored.schema), prepared.limit(0))
+    assert merged.count() == stored.count() == seen.value
