@@ -15,6 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlens.session import store_once
+
 SECRET_FROM = 0.5
 MASK = "[secret removed]"
 
@@ -144,7 +146,8 @@ def starter_findings(spark: SparkSession, rows: int = 12000) -> DataFrame:
         *[(common, F.concat(prose, name, F.lit(": ")), pick([" the rest", " be long", ", then"], n), 0) for n in (17, 19, 20)], (blank, F.concat(name, sign), pick(['"', "\n", " "], 18), 0)]
     kind = F.array(*[F.struct((F.col(c) if isinstance(c, str) else c).alias("candidate"), b.alias("before"), a.alias("after"), F.lit(y).alias("label"))
                      for c, b, a, y in kinds])
-    return made.select(F.get(kind, (F.col("id") % len(kinds)).cast("int")).alias("k")).select("k.*")
+    # Stored, so that the features of the filter are not compiled together with all these expressions.
+    return store_once(made.select(F.get(kind, (F.col("id") % len(kinds)).cast("int")).alias("k")).select("k.*"), "starter-findings")
 
 
 def judge(found: DataFrame, model: RandomForestClassificationModel) -> DataFrame:
