@@ -4,11 +4,15 @@ columns it needs."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.numbers import count_true, parse_profile_number
-from marketlens.functions.text import clean_text, is_blank, record_digest, strip_unicode
+from marketlens.functions.text import UNICODE_WHITESPACE, clean_text, record_digest, strip_unicode
 from marketlens.schema import RAW_TEXT_COLUMNS, RECORD_NUMBER
 
 REPLACEMENT_CHAR = "�"
@@ -38,39 +42,95 @@ DIALECT_LINES = 50
 INFERENCE_NULL_MARKERS = ["", "NULL", "null", "NA", "N/A"]
 
 
-def _stack(one_row: DataFrame, names: list[str], fields: list[str], out_names: list[str],
-           keep: list[str] = ()) -> DataFrame:
-    """One row of ``<name>__<field>`` columns -> one row per name (``keep`` repeated)."""
-    parts = ", ".join(
-        f"'{n}', " + ", ".join(f"`{n}__{f}`" for f in fields) for n in names)
-    return one_row.selectExpr(*keep, f"stack({len(names)}, {parts}) AS (COLUNA, {', '.join(out_names)})")
+# Forms of values. As in Spark, a line break at the end doesn't keep a text from being a number.
+_EDGES = f"^[{UNICODE_WHITESPACE}]+|[{UNICODE_WHITESPACE}]+$"
+_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?"
+_WHOLE_LINE = "^[+-]?[0-9]+(\r?\n|\r)?$"
+_DECIMAL_LINE = _DECIMAL + "(\r?\n|[\r\u0085\u2028\u2029])?$"
+_BOOLEAN = "^([tT][rR][uU][eE]|[fF][aA][lL][sS][eE])$"
+
+_PROFILE_COUNTS = ["LINHAS", "AUSENTES", "SUBSTITUICOES", "PARSEAVEIS", "NEGATIVOS", "COM_VIRGULA", "COM_PONTO", "VALORES"]
+
 
+def column_profile(raw: DataFrame, columns: list[str] = RAW_TEXT_COLUMNS) -> DataFrame:
+    """All counts of the profiles by column, taken in one pass over the records.
 
-def audit_missing(raw: DataFrame, columns: list[str] = RAW_TEXT_COLUMNS) -> DataFrame:
+    Per column: records, missing values, values with U+FFFD, numbers among them with their range,
+    values with a comma or a dot, and the kinds of values (see :func:`audit_inferred_types`). The row
+    without a column name stands for whole records: its missing ones lack at least one value.
+
+    A number has a decimal point; only when a ',' is present are dots thousands marks and the ','
+    the decimal point ('1.234,5' -> 1234.5, '1.234' -> 1.234). Each batch looks at a value once,
+    however often it occurs there.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            incomplete, rows = np.zeros(batch.num_rows, bool), []
+            for name, column in zip(columns, batch.columns, strict=True):
+                coded = column.dictionary_encode()
+                values, place = coded.dictionary, np.asarray(coded.indices.fill_null(-1))
+                times = np.bincount(place[place >= 0], minlength=len(values))
+
+                def matches(pattern: str, texts: pa.Array = values) -> np.ndarray:
+                    return np.asarray(pc.match_substring_regex(texts, pattern), bool)
+
+                comma, dot, replaced = (np.asarray(pc.match_substring(values, c), bool) for c in (",", ".", REPLACEMENT_CHAR))
+
+                text = pc.replace_substring_regex(values, _EDGES, "")
+                blank = np.append(np.asarray(pc.binary_length(text)) == 0, True)  # the last is for nulls
+                incomplete |= blank[place]
+                if comma.any():
+                    text = pc.if_else(pa.array(comma), pc.replace_substring(pc.replace_substring(text, ".", ""), ",", "."), text)
+                is_number = matches(_DECIMAL + "$", text)
+                numbers = text.filter(pa.array(is_number)).to_numpy(zero_copy_only=False).astype(float)
+
+                present = ~np.asarray(pc.is_in(values, pa.array(INFERENCE_NULL_MARKERS, values.type)), bool)
+                whole = matches(_WHOLE_LINE)
+                for i in np.flatnonzero(whole & (np.asarray(pc.binary_length(values)) >= 19)):
+                    whole[i] = -2**63 <= int(values[i].as_py()) < 2**63
+                kinds = np.select([~present, whole, matches(_DECIMAL_LINE), matches(_BOOLEAN)], [0, 1, 2, 4], 8)
+                rows.append((
+                    name, batch.num_rows, blank[place].sum(), times[replaced].sum(), times[is_number].sum(),
+                    times[is_number][numbers < 0].sum(), times[comma].sum(), times[dot].sum(), times[present].sum(),
+                    numbers.min() if len(numbers) else None, numbers.max() if len(numbers) else None,
+                    np.bitwise_or.reduce(kinds, initial=0)))
+            rows.append((None, batch.num_rows, incomplete.sum(), 0, 0, 0, 0, 0, 0, None, None, 0))
+            kinds_of = [pa.string(), *[pa.int64()] * len(_PROFILE_COUNTS), pa.float64(), pa.float64(), pa.int64()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds_of, strict=True)], names=names)
+
+    names = ["COLUNA", *_PROFILE_COUNTS, "MIN_PARSEADO", "MAX_PARSEADO", "TIPOS"]
+    schema = "COLUNA string, " + ", ".join(f"{c} bigint" for c in _PROFILE_COUNTS) + ", MIN_PARSEADO double, MAX_PARSEADO double, TIPOS bigint"
+    counts = raw.select(*[F.col(c).cast("string").alias(c) for c in columns]).mapInArrow(run, schema)
+    every = raw.sparkSession.range(1).select(F.explode(F.array(F.lit(None), *map(F.lit, columns))).alias("COLUNA"))
+    return counts.unionByName(every, allowMissingColumns=True).groupBy("COLUNA").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in _PROFILE_COUNTS],
+        F.min("MIN_PARSEADO").alias("MIN_PARSEADO"), F.max("MAX_PARSEADO").alias("MAX_PARSEADO"), F.nullif(F.bit_or("TIPOS"), F.lit(0)).alias("TIPOS"))
+
+
+def _profile(raw: DataFrame, columns: list[str], profile: DataFrame | None) -> DataFrame:
+    """The rows of single columns, of a profile that is there already or of a new one."""
+    return (column_profile(raw, columns) if profile is None else profile).where(F.col("COLUNA").isin(columns))
+
+
+def _percent(part: str, whole: str) -> F.Column:
+    return F.when(F.col(whole) > 0, F.bround(F.col(part) / F.col(whole) * 100, PCT_DECIMALS)).otherwise(F.lit(0.0))
+
+
+def audit_missing(raw: DataFrame, columns: list[str] = RAW_TEXT_COLUMNS, profile: DataFrame | None = None) -> DataFrame:
     """Missing (null or blank) and present values per column, with the missing share."""
-    counts = raw.agg(F.count(F.lit(1)).alias("_ROWS"),
-                     *[count_true(is_blank(c)).alias(f"{c}__M") for c in columns])
-    out = _stack(counts, columns, ["M"], ["AUSENTES"], keep=["_ROWS"])
-    return out.select(
-        "COLUNA", F.col("AUSENTES").cast("bigint").alias("AUSENTES"),
-        (F.col("_ROWS") - F.col("AUSENTES")).cast("bigint").alias("NAO_AUSENTES"),
-        F.when(F.col("_ROWS") > 0, F.bround(F.col("AUSENTES") / F.col("_ROWS") * 100, PCT_DECIMALS))
-        .otherwise(F.lit(0.0)).alias("PCT_AUSENTE"))
-
-
-def audit_incomplete_rows(raw: DataFrame, columns: list[str] = RAW_TEXT_COLUMNS) -> DataFrame:
-    """Records with at least one missing or blank field."""
-    any_blank = None
-    for c in columns:
-        any_blank = is_blank(c) if any_blank is None else (any_blank | is_blank(c))
-    return raw.agg(F.count(F.lit(1)).alias("LINHAS"), count_true(any_blank).alias("LINHAS_INCOMPLETAS"))
+    return _profile(raw, columns, profile).select(
+        "COLUNA", "AUSENTES", (F.col("LINHAS") - F.col("AUSENTES")).alias("NAO_AUSENTES"), _percent("AUSENTES", "LINHAS").alias("PCT_AUSENTE"))
+
+
+def audit_incomplete_rows(raw: DataFrame, columns: list[str] = RAW_TEXT_COLUMNS, profile: DataFrame | None = None) -> DataFrame:
+    """Records with at least one missing or blank field; a given profile must have the same columns."""
+    profile = column_profile(raw, columns) if profile is None else profile
+    return profile.where("COLUNA is null").select("LINHAS", F.col("AUSENTES").alias("LINHAS_INCOMPLETAS"))
 
 
-def audit_replacement_chars(raw: DataFrame, columns: list[str] = RAW_TEXT_COLUMNS) -> DataFrame:
+def audit_replacement_chars(raw: DataFrame, columns: list[str] = RAW_TEXT_COLUMNS, profile: DataFrame | None = None) -> DataFrame:
     """Values containing U+FFFD per column (a value counts once)."""
-    counts = raw.agg(*[count_true(F.col(c).contains(REPLACEMENT_CHAR)).alias(f"{c}__R") for c in columns])
-    return _stack(counts, columns, ["R"], ["OCORRENCIAS"]).select(
-        "COLUNA", F.col("OCORRENCIAS").cast("bigint").alias("OCORRENCIAS"))
+    return _profile(raw, columns, profile).select("COLUNA", F.col("SUBSTITUICOES").alias("OCORRENCIAS"))
 
 
 def _digits_sort_key(v: F.Column) -> F.Column:
@@ -104,40 +164,22 @@ def audit_distinct(raw: DataFrame) -> DataFrame:
         .withColumn("QUANTIDADE", F.col("QUANTIDADE").cast("bigint"))
 
 
-def _by_column(raw: DataFrame, columns: list[str]) -> DataFrame:
-    """Every value on a row of its own (``COLUNA``, ``V``), so that one small aggregate serves all columns."""
-    values = [F.struct(F.lit(c).alias("COLUNA"), F.col(c).cast("string").alias("V")) for c in columns]
-    return raw.select(F.explode(F.array(*values)).alias("P")).select("P.*")
-
-
-def _numeric_profile(raw: DataFrame, columns: list[str]) -> DataFrame:
-    values = _by_column(raw, columns).where("V is not null").withColumn("N", parse_profile_number("V"))
-    out = values.groupBy("COLUNA").agg(
-        count_true(~is_blank("V")).alias("NAO_AUSENTES"), F.count("N").alias("PARSEAVEIS"), count_true(F.col("N") < 0).alias("NEGATIVOS"),
-        F.min("N").alias("MIN_PARSEADO"), F.max("N").alias("MAX_PARSEADO"),
-        count_true(F.col("V").contains(",")).alias("COM_VIRGULA"), count_true(F.col("V").contains(".")).alias("COM_PONTO"))
-    pct = F.when(F.col("NAO_AUSENTES") > 0,
-                 F.bround(F.col("PARSEAVEIS") / F.col("NAO_AUSENTES") * 100, PCT_DECIMALS)).otherwise(F.lit(0.0))
-    return out.withColumn("PCT_PARSEAVEL", pct).where(
+def _numeric_profile(raw: DataFrame, columns: list[str], profile: DataFrame | None) -> DataFrame:
+    counts = _profile(raw, columns, profile).withColumn("NAO_AUSENTES", F.col("LINHAS") - F.col("AUSENTES"))
+    return counts.withColumn("PCT_PARSEAVEL", _percent("PARSEAVEIS", "NAO_AUSENTES")).where(
         (F.col("PARSEAVEIS") > 0) & ((F.col("PCT_PARSEAVEL") >= NUMERIC_MIN_PCT) | (F.col("NEGATIVOS") > 0)))
 
 
-def audit_numeric(raw: DataFrame, columns: list[str] = RAW_TEXT_COLUMNS) -> DataFrame:
+def audit_numeric(raw: DataFrame, columns: list[str] = RAW_TEXT_COLUMNS, profile: DataFrame | None = None) -> DataFrame:
     """Columns that look numeric: present, parseable, share, negatives, min and max."""
-    return _numeric_profile(raw, columns).select(
-        "COLUNA", F.col("NAO_AUSENTES").cast("bigint").alias("NAO_AUSENTES"),
-        F.col("PARSEAVEIS").cast("bigint").alias("PARSEAVEIS"), "PCT_PARSEAVEL",
-        F.col("NEGATIVOS").cast("bigint").alias("NEGATIVOS"),
-        F.col("MIN_PARSEADO").cast("double").alias("MIN_PARSEADO"),
-        F.col("MAX_PARSEADO").cast("double").alias("MAX_PARSEADO"))
+    return _numeric_profile(raw, columns, profile).select(
+        "COLUNA", "NAO_AUSENTES", "PARSEAVEIS", "PCT_PARSEAVEL", "NEGATIVOS", "MIN_PARSEADO", "MAX_PARSEADO")
 
 
-def audit_numeric_text(raw: DataFrame, columns: list[str] = RAW_TEXT_COLUMNS) -> DataFrame:
+def audit_numeric_text(raw: DataFrame, columns: list[str] = RAW_TEXT_COLUMNS, profile: DataFrame | None = None) -> DataFrame:
     """For numeric-looking columns: numbers stored as text, and comma / dot usage."""
-    return _numeric_profile(raw, columns).select(
-        "COLUNA", (F.col("PCT_PARSEAVEL") >= NUMBER_AS_TEXT_PCT).alias("TEXTO_NUMERICO"),
-        F.col("COM_VIRGULA").cast("bigint").alias("COM_VIRGULA"),
-        F.col("COM_PONTO").cast("bigint").alias("COM_PONTO"))
+    return _numeric_profile(raw, columns, profile).select(
+        "COLUNA", (F.col("PCT_PARSEAVEL") >= NUMBER_AS_TEXT_PCT).alias("TEXTO_NUMERICO"), "COM_VIRGULA", "COM_PONTO")
 
 
 def audit_name_conflicts(raw: DataFrame, pairs=NAME_PAIRS, top: int = CONFLICTS_PER_PAIR,
@@ -206,7 +248,7 @@ def audit_head(raw: DataFrame, n: int = 5) -> DataFrame:
         "AEROPORTO_DE_DESTINO_SIGLA", "PASSAGEIROS_PAGOS")
 
 
-def audit_inferred_types(raw: DataFrame, columns: list[str] = RAW_TEXT_COLUMNS) -> DataFrame:
+def audit_inferred_types(raw: DataFrame, columns: list[str] = RAW_TEXT_COLUMNS, profile: DataFrame | None = None) -> DataFrame:
     """The narrowest type that holds every value of each text column, and how many values it has.
 
     Each value is of one kind: whole number, other number, true/false or text. The kinds that a
@@ -214,14 +256,9 @@ def audit_inferred_types(raw: DataFrame, columns: list[str] = RAW_TEXT_COLUMNS)
     end of a file makes a column text. Texts that stand for null don't count; a column without
     values has no type.
     """
-    value = F.when(~F.col("V").isin(INFERENCE_NULL_MARKERS), F.col("V"))
-    whole = value.rlike(r"^[+-]?[0-9]+$") & value.try_cast("bigint").isNotNull()
-    number = value.rlike(r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$")
-    kind = F.when(whole, 1).when(number, 2).when(F.lower(value).isin("true", "false"), 4).when(value.isNotNull(), 8)
-    kinds = _by_column(raw, columns).groupBy("COLUNA").agg(F.bit_or(kind).alias("TIPOS"), F.count(value).alias("VALORES"))
     name = (F.when(F.col("TIPOS") == 1, "bigint").when(F.col("TIPOS") <= 3, "double")
             .when(F.col("TIPOS") == 4, "boolean").when(F.col("TIPOS").isNotNull(), "string"))
-    return kinds.select("COLUNA", name.alias("TIPO_INFERIDO"), "VALORES")
+    return _profile(raw, columns, profile).where("LINHAS > 0").select("COLUNA", name.alias("TIPO_INFERIDO"), "VALORES")
 
 
 def audit_dialect(lines: DataFrame, candidates: list[str] = SEPARATOR_CANDIDATES,

@@ -187,6 +187,9 @@ def export_series(product: DataFrame, origin: str, destination: str, start, end,
     return rows
 
 
+# Sections made from the profile by column, which one pass takes for all of them.
+COLUMN_SECTIONS = {"audit_missing", "audit_incomplete_rows", "audit_replacement_chars", "audit_numeric", "audit_numeric_text",
+                   "audit_inferred_types"}
 AUDIT_SECTIONS = {
     "audit_missing": aud.audit_missing,
     "audit_incomplete_rows": aud.audit_incomplete_rows,
@@ -206,16 +209,18 @@ AUDIT_SECTIONS = {
 def audit_raw_traffic(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
     """Every profile of the raw extract written as a table; returns an index of them.
 
-    The extract is persisted once so the profiles share one read.
+    The profiles by column share one pass. The others read only the columns that they need, so the
+    extract is never held as a whole.
     """
     t = TrafficTables(spark, data_dir)
-    before = _fingerprint(t.raw_all)
-    raw = t.raw_all.persist()
+    raw = t.raw_all
+    before = _fingerprint(raw)
+    profile = store_once(aud.column_profile(raw), "column-profile")
     index = []
     for name, fn in AUDIT_SECTIONS.items():
-        path = write_version(fn(raw), _root(out_root, f"audit/{name}"))
+        section = fn(raw, profile=profile) if name in COLUMN_SECTIONS else fn(raw)
+        path = write_version(section, _root(out_root, f"audit/{name}"))
         index.append((name, spark.read.parquet(path).count(), path))
-    raw.unpersist()
     if _fingerprint(t.raw_all) != before:
         raise GateError("the traffic extract changed during the audit")
     return spark.createDataFrame(index, "SECAO string, LINHAS bigint, CAMINHO string")

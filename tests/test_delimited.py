@@ -8,7 +8,9 @@ import random
 
 import pytest
 
-from marketlens.operators.audit import audit_inferred_types, audit_numeric, audit_numeric_text
+from marketlens.operators.audit import (
+    audit_incomplete_rows, audit_inferred_types, audit_missing, audit_numeric, audit_numeric_text, audit_replacement_chars, column_profile,
+)
 from marketlens.sources.delimited import BOM, first_lines, line_count, numbered_lines, read_published_extract
 
 # Made-up fields that a careless reader splits, joins or trims.
@@ -91,6 +93,15 @@ def test_number_profile(spark):
     assert {tuple(r) for r in audit_numeric_text(table, ["a", "b"]).collect()} == {("a", True, 1, 2), ("b", False, 0, 0)}
 
 
+def test_one_pass_serves_all_profiles_by_column(spark):
+    table = spark.createDataFrame([("1", None), (" ", "\ufffd"), ("2,5", "x")], "a string, b string")
+    profile = spark.createDataFrame(column_profile(table, ["a", "b"]).collect(), column_profile(table, ["a", "b"]).schema)
+    for section in (audit_missing, audit_incomplete_rows, audit_replacement_chars, audit_numeric, audit_numeric_text, audit_inferred_types):
+        shared = section(None, ["a", "b"], profile=profile)  # without the records
+        assert sorted(shared.collect()) == sorted(section(table, ["a", "b"]).collect())
+    assert audit_incomplete_rows(None, ["a", "b"], profile=profile).collect() == [(3, 2)]
+
+
 def test_first_lines_are_those_of_the_first_files(spark, tmp_path):
     for i in range(12):
         (tmp_path / f"{i:02}.csv").write_text(f"{BOM if i == 0 else ''}{i}a\n{i}b\n" + f"{i}c\n" * 9 * i)
