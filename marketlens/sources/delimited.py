@@ -65,7 +65,8 @@ def _count_quotes(lines: DataFrame) -> DataFrame:
 
 def _parts(lines: DataFrame) -> DataFrame:
     """One row per part of the files: its lines and records, what came before, and whether it
-    begins inside a quoted field. Kept as a small checkpoint, so the files are counted once."""
+    begins inside a quoted field. Kept as a small checkpoint, so the files are counted once. A part
+    is a whole split of a file, so this table is small enough to send to the lines instead of shuffling them."""
     ensure_checkpoint_dir(lines.sparkSession)
     counts = lines.groupBy(*_PART).agg(
         F.max("_SIZE").alias("_SIZE"), F.sum(F.octet_length("value") + 1).alias("_BYTES"), F.max("_LINE").alias("_LINES"),
@@ -82,7 +83,7 @@ def numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     Paths count in the given order, the files of a folder by name. The byte-order mark is left out.
     """
     lines = _count_quotes(_text_lines(spark, paths))
-    return lines.join(_parts(lines).select(*_PART, "_LINES_BEFORE"), _PART).select(
+    return lines.join(F.broadcast(_parts(lines).select(*_PART, "_LINES_BEFORE")), _PART).select(
         F.ltrim("value", F.lit(BOM)).alias("value"), (F.col("_LINES_BEFORE") + F.col("_LINE") - 1).alias("LINHA"))
 
 
@@ -112,7 +113,7 @@ def read_records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         raise ValueError(f"{paths}: the last quoted field has no end")
     inside = F.col("_INSIDE") != F.col("_OPEN")
     begun = F.when(F.col("_OPEN"), F.col("_LINE") - F.col("_RECORD")).otherwise(F.col("_RECORD"))
-    placed = lines.join(parts.select(*_PART, "_OPEN", "_LINES_BEFORE", "_RECORDS_BEFORE"), _PART).select(
+    placed = lines.join(F.broadcast(parts.select(*_PART, "_OPEN", "_LINES_BEFORE", "_RECORDS_BEFORE")), _PART).select(
         (F.col("_RECORDS_BEFORE") + begun - 1).alias("REGISTRO"), "value", (inside | F.col("_TURNS")).alias("_SPANS"),
         (F.col("_LINES_BEFORE") + F.col("_LINE")).alias("_LINE"))
     records = placed.where("not _SPANS").select("REGISTRO", "value")

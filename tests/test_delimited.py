@@ -102,6 +102,17 @@ def test_one_pass_serves_all_profiles_by_column(spark):
     assert audit_incomplete_rows(None, ["a", "b"], profile=profile).collect() == [(3, 2)]
 
 
+def test_lines_are_not_shuffled_to_number_them(spark, tmp_path):
+    path = write(tmp_path / "extract.csv", [["1", "2", "3"]] * 9)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        for lines in (numbered_lines(spark, path), read_published_extract(spark, path, ["A"])):
+            assert "SortMergeJoin" not in lines._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_first_lines_are_those_of_the_first_files(spark, tmp_path):
     for i in range(12):
         (tmp_path / f"{i:02}.csv").write_text(f"{BOM if i == 0 else ''}{i}a\n{i}b\n" + f"{i}c\n" * 9 * i)
