@@ -118,9 +118,11 @@ def build_product(spark: SparkSession, data_dir: str, out_root: str,
     before = _fingerprint(processed)
     flagged = uni.add_product_flags(uni.add_universe_flags(processed))
     ensure_checkpoint_dir(spark)
-    product = uni.select_product(flagged).checkpoint()
-    _fail_if_rows(uni.grain_duplicates(product).where(F.col("DUPLICADOS") != 0), "repeated grain keys")
-    _fail_if_rows(val.expect_stats(product, expected), "product statistics differ from expected")
+    product = store_once(uni.select_product(flagged), "selected-product")
+    keys = uni.grain_duplicates(product).checkpoint()
+    _fail_if_rows(keys.where(F.col("DUPLICADOS") != 0), "repeated grain keys")
+    summary = uni.product_summary(product, keys).checkpoint()
+    _fail_if_rows(val.expect_stats(product, expected, summary), "product statistics differ from expected")
     t = TrafficTables(spark, data_dir)
     t.check_registries()
     dimension = dim_ops.build_airport_dimension(product, t.registry_national, t.registry_open).checkpoint()
@@ -131,7 +133,7 @@ def build_product(spark: SparkSession, data_dir: str, out_root: str,
     # Readers see new versions only from here on, when every gate has passed.
     write_airport_dimension(dimension, out_root)
     write_version(uni.flag_matrix(flagged), _root(out_root, "flag_matrix"))
-    write_version(uni.product_summary(product), _root(out_root, "product_summary"))
+    write_version(summary, _root(out_root, "product_summary"))
     return spark.read.parquet(write_version(product.orderBy(*DIMENSIONS), _root(out_root, "product")))
 
 

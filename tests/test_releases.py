@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 
 from marketlens.operators.editions import route_changes
+from marketlens.operators.universe import grain_duplicates, product_summary
+from marketlens.operators.validation import expect_stats
 from marketlens.plans import releases
-from marketlens.plans.tables import GateError
+from marketlens.plans.tables import GateError, TrafficTables
 from marketlens.schema import MAIN_MEASURES
 
 
@@ -36,3 +38,14 @@ def test_a_failed_release_changes_nothing_and_earlier_ones_stay(spark, sf0001, t
     assert all(first in table.inputFiles()[0] for table in releases.read_released(spark, root))
     with pytest.raises(ValueError, match="no complete"):
         releases.use_edition(spark, root, "unknown")
+
+
+def test_gates_share_one_summary_of_the_product(spark, sf0001):
+    product = TrafficTables(spark, sf0001).product
+    keys = grain_duplicates(product)
+    summary = product_summary(product, keys)
+    assert summary.collect() == product_summary(product).collect()
+    assert expect_stats(None, {"REGISTROS": product.count()}, summary).count() == 0  # without the product
+    repeated = product_summary(product.limit(4).union(product.limit(3)))
+    assert {tuple(r) for r in expect_stats(None, {"REGISTROS": 8}, repeated).collect()} == {
+        ("REGISTROS", "8", "7"), ("DUPLICADOS_GRAO", "0", "3")}
